@@ -20,23 +20,25 @@ from tidemark.sources.exports import DAILY, INTRADAY
 # Priority of an export when the same event arrives in both: lower wins.
 EXPORT_PRIORITY = {DAILY: 0, INTRADAY: 1}
 
-# Derived column -> expression over a raw export row.
-FLAT_EXPRESSIONS: dict[str, Column] = {
-    "traffic_source": F.col("collected_traffic_source.source"),
-    "traffic_medium": F.col("collected_traffic_source.medium"),
-    "traffic_campaign": F.col("collected_traffic_source.campaign"),
-    "session_source": F.col("session_traffic_source_last_click.source"),
-    "session_medium": F.col("session_traffic_source_last_click.medium"),
-    "session_campaign": F.col("session_traffic_source_last_click.campaign"),
-    "analytics_storage_consent": F.col("privacy_info.analytics_storage"),
-    "ads_storage_consent": F.col("privacy_info.ads_storage"),
-    "page_location": event_param("page_location", "string_value"),
-    "page_title": event_param("page_title", "string_value"),
-    "page_referrer": event_param("page_referrer", "string_value"),
-    "ga_session_id": event_param("ga_session_id", "int_value"),
-    "engagement_time_msec": event_param("engagement_time_msec", "int_value"),
-    "session_engaged": event_param("session_engaged", "string_value"),
-}
+
+def flat_expressions() -> dict[str, Column]:
+    """Derived column -> expression over a raw export row."""
+    return {
+        "traffic_source": F.col("collected_traffic_source.source"),
+        "traffic_medium": F.col("collected_traffic_source.medium"),
+        "traffic_campaign": F.col("collected_traffic_source.campaign"),
+        "session_source": F.col("session_traffic_source_last_click.source"),
+        "session_medium": F.col("session_traffic_source_last_click.medium"),
+        "session_campaign": F.col("session_traffic_source_last_click.campaign"),
+        "analytics_storage_consent": F.col("privacy_info.analytics_storage"),
+        "ads_storage_consent": F.col("privacy_info.ads_storage"),
+        "page_location": event_param("page_location", "string_value"),
+        "page_title": event_param("page_title", "string_value"),
+        "page_referrer": event_param("page_referrer", "string_value"),
+        "ga_session_id": event_param("ga_session_id", "int_value"),
+        "engagement_time_msec": event_param("engagement_time_msec", "int_value"),
+        "session_engaged": event_param("session_engaged", "string_value"),
+    }
 
 
 def row_date(export: str) -> Column:
@@ -46,12 +48,13 @@ def row_date(export: str) -> Column:
 
 def flatten_export(raw: DataFrame, export: str, columns: list[str]) -> DataFrame:
     """Project one export to ``columns`` plus the dedup helpers ``_priority`` and ``loaded_at``."""
+    derived = flat_expressions()
     exprs = []
     for name in columns:
         if name == "event_date":
             exprs.append(row_date(export).alias("event_date"))
-        elif name in FLAT_EXPRESSIONS:
-            exprs.append(FLAT_EXPRESSIONS[name].alias(name))
+        elif name in derived:
+            exprs.append(derived[name].alias(name))
         else:
             exprs.append(F.col(name))
     exprs.append(F.lit(EXPORT_PRIORITY[export]).alias("_priority"))

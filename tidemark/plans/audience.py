@@ -17,12 +17,27 @@ from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.predicates import DIRECT_MEDIUM, DIRECT_SOURCE, is_granted
 from tidemark.plans.inputs import events_for
 
-PURCHASE = F.col("event_name") == F.lit("purchase")
-REVENUE = F.col("ecommerce.purchase_revenue")
+
+def _purchase() -> F.Column:
+    return F.col("event_name") == F.lit("purchase")
+
+
+def _page_view() -> F.Column:
+    return F.col("event_name") == F.lit("page_view")
+
+
+def _rev() -> F.Column:
+    return F.col("ecommerce.purchase_revenue")
+
+
+def _both_ids() -> F.Column:
+    return F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+
+
 
 
 def _purchase_revenue() -> F.Column:
-    return F.coalesce(F.sum(F.when(PURCHASE, REVENUE)), F.lit(0.0))
+    return F.coalesce(F.sum(F.when(_purchase(), _rev())), F.lit(0.0))
 
 
 # ---------------------------------------------------------------- attribution
@@ -40,8 +55,8 @@ def first_touch(events: DataFrame) -> DataFrame:
                     "session_medium",
                 )
             ).alias("first"),
-            F.bool_or(PURCHASE).alias("purchased"),
-            F.sum(F.when(PURCHASE, REVENUE)).alias("revenue"),
+            F.bool_or(_purchase()).alias("purchased"),
+            F.sum(F.when(_purchase(), _rev())).alias("revenue"),
         )
     )
     return visitors.groupBy(
@@ -74,7 +89,7 @@ def last_non_direct(events: DataFrame, lookback_days: int = 90) -> DataFrame:
         .agg(F.min(F.struct("session_source", "session_medium")).alias("_t"))
     )
     touch_type = touches.schema["_t"].dataType
-    purchases = rows.where(PURCHASE).select(
+    purchases = rows.where(_purchase()).select(
         "user_pseudo_id",
         "_day",
         "event_timestamp",
@@ -83,7 +98,7 @@ def last_non_direct(events: DataFrame, lookback_days: int = 90) -> DataFrame:
         "event_date",
         "session_source",
         "session_medium",
-        REVENUE.alias("_revenue"),
+        _rev().alias("_revenue"),
         direct.alias("_direct"),
     )
     stacked = purchases.unionByName(
@@ -304,7 +319,7 @@ def visitor_summary(events: DataFrame) -> DataFrame:
             F.max("event_date").alias("last_date"),
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("ga_session_id").alias("sessions"),
-            F.count_if(PURCHASE).alias("purchases"),
+            F.count_if(_purchase()).alias("purchases"),
             _purchase_revenue().alias("revenue"),
             F.count_distinct("user_id").alias("user_ids"),
             (F.count_if(is_granted()) / F.count(F.lit(1))).alias("granted_share"),
@@ -335,11 +350,11 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 def lifetime_value(events: DataFrame) -> DataFrame:
     """Per visitor and purchase date: purchases, revenue and running lifetime revenue."""
     daily = (
-        events.where(PURCHASE & F.col("user_pseudo_id").isNotNull())
+        events.where(_purchase() & F.col("user_pseudo_id").isNotNull())
         .groupBy("user_pseudo_id", "event_date")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.coalesce(F.sum(REVENUE), F.lit(0.0)).alias("revenue"),
+            F.coalesce(F.sum(_rev()), F.lit(0.0)).alias("revenue"),
         )
     )
     running = Window.partitionBy("user_pseudo_id").orderBy("event_date").rowsBetween(

@@ -297,3 +297,81 @@ def run_checks_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 
 def job_cost_report_job(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_REPORT_TIME, pattern: str = "%mart%") -> DataFrame:
     return job_cost_report(read_job_log(spark, root), now, pattern)
+
+
+# DuckDB statements of the checks over the exports, as independent references.
+def _mart_sql() -> str:
+    from tidemark.plans.refresh import mart_sql
+
+    return mart_sql()
+
+
+CHECK_VOLUME_SQL = _mart_sql() + """
+, c AS (SELECT event_date, count(*) AS n FROM mart
+        WHERE event_date BETWEEN DATE '2026-03-23' AND DATE '2026-03-31' GROUP BY 1),
+s AS (SELECT max(n) FILTER (WHERE event_date = DATE '2026-03-31') AS row_count,
+             avg(n) FILTER (WHERE event_date < DATE '2026-03-31') AS avg_rows FROM c)
+SELECT DATE '2026-03-31' AS event_date, row_count::BIGINT AS row_count, avg_rows,
+       round((row_count - avg_rows) / avg_rows * 100, 1) AS pct_change
+FROM s WHERE row_count IS NOT NULL AND avg_rows IS NOT NULL
+  AND (row_count < 0.5 * avg_rows OR row_count > 2 * avg_rows)
+"""
+
+CHECK_NULL_RATES_SQL = _mart_sql() + """
+, r AS (SELECT event_date,
+          (count(*) FILTER (WHERE user_pseudo_id IS NULL))::DOUBLE / count(*) AS pct_null_user_pseudo_id,
+          (count(*) FILTER (WHERE event_timestamp IS NULL))::DOUBLE / count(*) AS pct_null_timestamp,
+          (count(*) FILTER (WHERE ga_session_id IS NULL))::DOUBLE / count(*) AS pct_null_session_id,
+          (count(*) FILTER (WHERE session_source IS NULL))::DOUBLE / count(*) AS pct_null_session_source
+        FROM mart WHERE event_date BETWEEN DATE '2026-03-28' AND DATE '2026-03-31' GROUP BY 1)
+SELECT * FROM r WHERE pct_null_user_pseudo_id > 0.01 OR pct_null_timestamp > 0 OR pct_null_session_id > 0.05
+"""
+
+CHECK_EVENT_DROP_SQL = _mart_sql() + """
+, c AS (SELECT event_date, event_name, count(*) AS n FROM mart
+        WHERE event_date BETWEEN DATE '2026-03-24' AND DATE '2026-03-31' GROUP BY 1, 2),
+b AS (SELECT event_name, avg(n) AS avg_count FROM c WHERE event_date < DATE '2026-03-31' GROUP BY 1),
+t AS (SELECT event_name, n FROM c WHERE event_date = DATE '2026-03-31')
+SELECT DATE '2026-03-31' AS event_date, t.event_name, t.n::BIGINT AS event_count, b.avg_count,
+       round((t.n - b.avg_count) / b.avg_count * 100, 1) AS pct_change
+FROM t JOIN b ON t.event_name = b.event_name
+WHERE t.n < 0.3 * b.avg_count
+"""
+
+CHECK_CONSENT_SQL = _mart_sql() + """
+, d AS (SELECT event_date,
+          count(*) FILTER (WHERE analytics_storage_consent = 'Granted') AS granted,
+          count(*) FILTER (WHERE analytics_storage_consent = 'Denied') AS denied,
+          count(*) FILTER (WHERE analytics_storage_consent IS NULL) AS unknown,
+          count(*) AS n
+        FROM mart WHERE event_date BETWEEN DATE '2026-03-28' AND DATE '2026-03-31' GROUP BY 1)
+SELECT event_date, granted, denied, unknown, round(denied / n * 100, 1) AS pct_denied
+FROM d WHERE round(denied / n * 100, 1) > 30
+"""
+
+CHECK_DIRECT_SHARE_SQL = _mart_sql() + """
+, f AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY user_pseudo_id, ga_session_id
+            ORDER BY event_timestamp NULLS FIRST, event_date NULLS FIRST,
+                     session_source NULLS FIRST, session_medium NULLS FIRST) AS rn
+          FROM mart WHERE event_date BETWEEN DATE '2026-03-28' AND DATE '2026-03-31')
+        WHERE rn = 1),
+d AS (SELECT event_date,
+        count(*) FILTER (WHERE session_source = '(direct)' AND session_medium = '(none)') AS direct_sessions,
+        count(*) AS total_sessions FROM f GROUP BY 1)
+SELECT event_date, direct_sessions, total_sessions,
+       round(direct_sessions / total_sessions * 100, 1) AS pct_direct
+FROM d WHERE round(direct_sessions / total_sessions * 100, 1) > 80
+"""
+
+JOB_COST_REPORT_SQL = """
+SELECT job_id, creation_time, query,
+       total_bytes_billed / 1073741824.0 AS gib_billed,
+       total_bytes_billed / 1e12 * 6.25 AS estimated_cost_usd
+FROM job_log
+WHERE job_type = 'QUERY'
+  AND creation_time BETWEEN TIMESTAMPTZ '2026-03-31 05:00:00+00' AND TIMESTAMPTZ '2026-03-31 06:00:00+00'
+  AND query LIKE '%mart%'
+ORDER BY creation_time DESC, job_id
+LIMIT 10
+"""

@@ -318,3 +318,87 @@ def param_drift_report(spark: SparkSession, root: str, day: dt.date = DEFAULT_AS
     start = as_date(day) - dt.timedelta(days=baseline_days)
     return param_drift(read_daily(spark, root, start, day), day, baseline_days)
 
+
+
+# DuckDB statements of the export audits, as independent references.
+_RAW_SQL = """
+WITH raw AS (
+  SELECT 'daily' AS export, * FROM daily_export
+  UNION ALL BY NAME
+  SELECT 'intraday' AS export, * FROM intraday_export
+)
+"""
+_SHARD_DATE = "CASE WHEN regexp_full_match(shard, '[0-9]{8}') THEN try_strptime(shard, '%Y%m%d')::DATE END"
+
+LATE_ARRIVAL_PROFILE_SQL = _RAW_SQL + f"""
+SELECT export, {_SHARD_DATE} AS shard_date,
+       date_diff('day', {_SHARD_DATE}, (loaded_at AT TIME ZONE 'UTC')::DATE)::INT AS days_late,
+       count(*) AS rows
+FROM raw GROUP BY 1, 2, 3
+"""
+
+LOOKBACK_COVERAGE_SQL = f"""
+WITH r AS (SELECT date_diff('day', {_SHARD_DATE}, (loaded_at AT TIME ZONE 'UTC')::DATE) AS late
+           FROM daily_export WHERE {_SHARD_DATE} IS NOT NULL),
+l AS (SELECT unnest([0, 1, 2, 3, 7, 14, 30, 60]) AS lookback_days)
+SELECT lookback_days::INT AS lookback_days, (SELECT count(*) FROM r) AS rows,
+       (SELECT count(*) FROM r WHERE late <= lookback_days) AS caught_rows,
+       round(100.0 * (SELECT count(*) FROM r WHERE late <= lookback_days) / (SELECT count(*) FROM r), 2) AS pct_caught
+FROM l
+"""
+
+SHARD_INVENTORY_SQL = _RAW_SQL + """
+, g AS (SELECT e.export, d::DATE AS shard_date, strftime(d, '%Y%m%d') AS shard
+        FROM (VALUES ('daily'), ('intraday')) e(export),
+             generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY) s(d)),
+a AS (SELECT export, shard, count(*) AS rows, min(loaded_at) AS first_loaded_at,
+             max(loaded_at) AS last_loaded_at, count(DISTINCT event_date) AS event_dates
+      FROM raw GROUP BY 1, 2)
+SELECT g.export, g.shard_date, coalesce(a.rows, 0) AS rows, coalesce(a.rows, 0) = 0 AS missing,
+       a.first_loaded_at, a.last_loaded_at, coalesce(a.event_dates, 0) AS event_dates
+FROM g LEFT JOIN a ON g.export = a.export AND g.shard = a.shard
+"""
+
+EXPORT_RECONCILIATION_SQL = _RAW_SQL + f"""
+, k AS (SELECT shard, bool_or(export = 'daily') AS d, bool_or(export = 'intraday') AS i
+        FROM raw GROUP BY shard, user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id),
+p AS (SELECT shard, count(*) FILTER (WHERE d) AS daily_keys, count(*) FILTER (WHERE i) AS intraday_keys,
+             count(*) FILTER (WHERE d AND i) AS both_keys FROM k GROUP BY 1)
+SELECT {_SHARD_DATE} AS shard_date, daily_keys, intraday_keys, both_keys,
+       daily_keys - both_keys AS daily_only, intraday_keys - both_keys AS intraday_only
+FROM p WHERE daily_keys > 0 AND intraday_keys > 0
+"""
+
+RAW_DUPLICATE_PROFILE_SQL = _RAW_SQL + """
+, r AS (SELECT export, shard, count(*) AS rows FROM raw GROUP BY 1, 2),
+dr AS (SELECT export, shard, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw) GROUP BY 1, 2),
+dk AS (SELECT export, shard, count(*) AS distinct_keys
+       FROM (SELECT DISTINCT export, shard, user_pseudo_id, event_timestamp, event_name,
+                    event_bundle_sequence_id FROM raw) GROUP BY 1, 2)
+SELECT r.export, r.shard, rows, distinct_rows, distinct_keys,
+       rows - distinct_rows AS exact_copies, distinct_rows - distinct_keys AS key_conflicts
+FROM r JOIN dr ON r.export = dr.export AND r.shard IS NOT DISTINCT FROM dr.shard
+       JOIN dk ON r.export = dk.export AND r.shard IS NOT DISTINCT FROM dk.shard
+"""
+
+SHARD_DATE_MISMATCH_SQL = _RAW_SQL + """
+SELECT export, shard, event_date, count(*) AS rows
+FROM raw WHERE event_date IS NULL OR event_date <> shard GROUP BY 1, 2, 3
+"""
+
+ATTRIBUTION_GAP_SQL = _RAW_SQL + """
+SELECT export, shard, count(*) AS events,
+       count(*) FILTER (WHERE session_traffic_source_last_click.source IS NULL) AS missing_session_source,
+       count(*) FILTER (WHERE collected_traffic_source.source IS NULL) AS missing_collected_source,
+       round(100.0 * count(*) FILTER (WHERE session_traffic_source_last_click.source IS NULL) / count(*), 1)
+         AS pct_missing_session_source
+FROM raw GROUP BY 1, 2
+"""
+
+EXPORT_FRESHNESS_SQL = _RAW_SQL + f"""
+SELECT export, max({_SHARD_DATE}) AS latest_shard, max(loaded_at) AS latest_loaded_at,
+       epoch_us(TIMESTAMPTZ '2026-03-31 21:00:00+00' - max(loaded_at)) / 3600000000.0 AS lag_hours,
+       count(*) FILTER (WHERE loaded_at > TIMESTAMPTZ '2026-03-30 21:00:00+00'
+                          AND loaded_at <= TIMESTAMPTZ '2026-03-31 21:00:00+00') AS rows_last_24h
+FROM raw GROUP BY 1
+"""

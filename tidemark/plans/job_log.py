@@ -47,3 +47,23 @@ def job_cost_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_budget_report(spark: SparkSession, root: str, cap_gib: float = 500.0) -> DataFrame:
     return scan_budget_breaches(read_job_log(spark, root), cap_gib)
+
+
+# DuckDB statements of the job-log reports, as independent references.
+JOB_COST_DAILY_SQL = """
+SELECT (creation_time AT TIME ZONE 'UTC')::DATE AS job_date, job_type,
+       count(*) AS jobs, count(total_bytes_billed) AS billed_jobs,
+       count(*) FILTER (WHERE cache_hit) AS cache_hits,
+       coalesce(sum(total_bytes_billed), 0)::BIGINT AS bytes_billed,
+       coalesce(sum(total_bytes_billed), 0) / 1073741824.0 AS gib_billed,
+       coalesce(sum(total_bytes_billed), 0) / 1e12 * 6.25 AS estimated_cost_usd
+FROM job_log GROUP BY 1, 2
+"""
+
+SCAN_BUDGET_BREACHES_SQL = """
+SELECT job_id, creation_time, job_type, statement_type,
+       total_bytes_billed / 1073741824.0 AS gib_billed,
+       total_bytes_billed / 1e12 * 6.25 AS estimated_cost_usd,
+       total_bytes_billed / 1073741824.0 - 500 AS over_cap_gib
+FROM job_log WHERE total_bytes_billed > 500 * 1073741824::BIGINT
+"""

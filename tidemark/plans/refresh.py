@@ -277,3 +277,140 @@ def merge_window(
     merged = kept.unionByName(src).checkpoint(eager=True)
     scope = set(affected)
     return target.replace_dates(merged, lambda d: d in scope)
+
+
+# DuckDB statement of the mart over daily_export and intraday_export: the
+# rows a refresh of [{start}, {end}] stores. Used as an independent check of
+# the Spark plan; ``mart_sql`` fills in the window.
+MART_SQL_TEMPLATE = """
+WITH _raw AS (
+  SELECT 0 AS _priority,
+         CASE WHEN regexp_full_match(event_date, '[0-9]{{8}}')
+              THEN try_strptime(event_date, '%Y%m%d')::DATE END AS _d, *
+  FROM daily_export WHERE shard <= '{end_shard}' {daily_start}
+  UNION ALL BY NAME
+  SELECT 1 AS _priority,
+         CASE WHEN regexp_full_match(shard, '[0-9]{{8}}')
+              THEN try_strptime(shard, '%Y%m%d')::DATE END AS _d, *
+  FROM intraday_export WHERE shard <= '{end_shard}' {intraday_start}
+), _flat AS (
+  SELECT _d AS event_date, user_pseudo_id, user_id, event_name, event_timestamp,
+         event_bundle_sequence_id, event_previous_timestamp,
+         collected_traffic_source.source AS traffic_source,
+         collected_traffic_source.medium AS traffic_medium,
+         collected_traffic_source.campaign AS traffic_campaign,
+         session_traffic_source_last_click.source AS session_source,
+         session_traffic_source_last_click.medium AS session_medium,
+         session_traffic_source_last_click.campaign AS session_campaign,
+         privacy_info.analytics_storage AS analytics_storage_consent,
+         privacy_info.ads_storage AS ads_storage_consent,
+         is_active_user,
+         list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
+         list_filter(event_params, lambda p: p.key = 'page_title')[1].value.string_value AS page_title,
+         list_filter(event_params, lambda p: p.key = 'page_referrer')[1].value.string_value AS page_referrer,
+         list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS ga_session_id,
+         list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS engagement_time_msec,
+         ecommerce, device, geo, event_params,
+         list_filter(event_params, lambda p: p.key = 'session_engaged')[1].value.string_value AS session_engaged,
+         _priority, loaded_at
+  FROM _raw
+  WHERE _d IS NOT NULL AND _d <= DATE '{end}' {row_start}
+), mart_all AS (
+  SELECT * EXCLUDE (_rn, _priority, loaded_at)
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id
+          ORDER BY _priority, loaded_at DESC) AS _rn
+        FROM _flat)
+  WHERE _rn = 1
+), mart AS (
+  SELECT * EXCLUDE (event_params, session_engaged) FROM mart_all
+)
+"""
+
+MART_SELECT_SQL = """
+SELECT event_date, user_pseudo_id, user_id, event_name, event_timestamp, event_bundle_sequence_id,
+       event_previous_timestamp, traffic_source, traffic_medium, traffic_campaign,
+       session_source, session_medium, session_campaign, analytics_storage_consent,
+       ads_storage_consent, is_active_user, page_location, page_title, page_referrer,
+       ga_session_id, engagement_time_msec, ecommerce, device, geo
+FROM mart
+"""
+
+
+def mart_sql(end: dt.date = DEFAULT_AS_OF, start: dt.date | None = None) -> str:
+    """The mart CTE (``mart`` and ``mart_all``) for DuckDB, for dates ``[start, end]``."""
+    end = as_date(end)
+    fill = {"end": end.isoformat(), "end_shard": end.strftime("%Y%m%d")}
+    if start is None:
+        fill.update(daily_start="", intraday_start="", row_start="")
+    else:
+        start = as_date(start)
+        shard = start.strftime("%Y%m%d")
+        fill.update(
+            daily_start=f"AND shard >= '{shard}'",
+            intraday_start=f"AND shard >= '{shard}'",
+            row_start=f"AND _d >= DATE '{start.isoformat()}'",
+        )
+    return MART_SQL_TEMPLATE.format(**fill)
+
+
+# The 24-column mart over every shard up to the run date.
+FULL_REBUILD_SQL = mart_sql() + MART_SELECT_SQL
+# The mart window a 3-day refresh stores.
+SOURCE_MART_SQL = mart_sql(start=DEFAULT_AS_OF - dt.timedelta(days=3)) + MART_SELECT_SQL
+# The 18-column staging window.
+REFRESH_WINDOW_SQL = mart_sql(start=DEFAULT_AS_OF - dt.timedelta(days=3)) + """
+SELECT event_date, user_pseudo_id, user_id, event_name, event_timestamp, event_bundle_sequence_id,
+       traffic_source, traffic_medium, traffic_campaign, session_source, session_medium,
+       session_campaign, analytics_storage_consent, ads_storage_consent, is_active_user,
+       page_location, ga_session_id, ecommerce
+FROM mart
+"""
+# The 19-column backfill window with raw parameters.
+DEEP_BACKFILL_SQL = mart_sql(start=DEFAULT_AS_OF - dt.timedelta(days=60)) + """
+SELECT event_date, user_pseudo_id, user_id, event_name, event_timestamp, event_bundle_sequence_id,
+       traffic_source, traffic_medium, traffic_campaign, session_source, session_medium,
+       session_campaign, analytics_storage_consent, ads_storage_consent, is_active_user,
+       ecommerce, device, geo, event_params
+FROM mart_all
+"""
+# The mart window a 60-day repair stores.
+MART_DEEP_REPAIR_SQL = mart_sql(start=DEFAULT_AS_OF - dt.timedelta(days=60)) + MART_SELECT_SQL
+
+# Session facts over a mart of all dates, for dates [{start}, {end}].
+SESSION_FACTS_SQL_TEMPLATE = """
+, _win AS (SELECT * FROM mart WHERE event_date BETWEEN DATE '{start}' AND DATE '{end}'),
+_rows AS (
+  SELECT event_date, user_pseudo_id, ga_session_id, session_source, session_medium, session_campaign,
+         bool_or(user_id IS NULL) AND bool_or(user_id IS NOT NULL) AS has_registration_mid_session,
+         count(*) FILTER (WHERE analytics_storage_consent = 'Granted' AND event_name = 'page_view') AS page_views,
+         count(*) FILTER (WHERE analytics_storage_consent = 'Granted' AND event_name = 'purchase') AS purchases,
+         sum(CASE WHEN analytics_storage_consent = 'Granted' THEN engagement_time_msec ELSE 0 END)::DOUBLE / 1000 AS engagement_time_sec,
+         count(*) FILTER (WHERE event_name = 'page_view') AS page_views_total,
+         count(*) FILTER (WHERE event_name = 'purchase') AS purchases_total,
+         sum(engagement_time_msec)::DOUBLE / 1000 AS engagement_time_sec_total,
+         min(event_timestamp) AS session_start_timestamp,
+         max(event_timestamp) AS session_end_timestamp,
+         bool_or(is_active_user) AS is_active_session
+  FROM _win GROUP BY ALL
+)
+SELECT event_date, user_pseudo_id, ga_session_id, session_source, session_medium, session_campaign,
+       has_registration_mid_session,
+       coalesce(user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+         AND count(DISTINCT session_source) OVER (PARTITION BY event_date, user_pseudo_id, ga_session_id) >= 2, false)
+         AS has_source_change,
+       page_views, purchases, engagement_time_sec, page_views_total, purchases_total,
+       engagement_time_sec_total, session_start_timestamp, session_end_timestamp, is_active_session
+FROM _rows
+"""
+
+
+def session_facts_sql(end: dt.date = DEFAULT_AS_OF, lookback_days: int = 1) -> str:
+    end = as_date(end)
+    start = end - dt.timedelta(days=lookback_days)
+    return mart_sql(end) + SESSION_FACTS_SQL_TEMPLATE.format(start=start.isoformat(), end=end.isoformat())
+
+
+# Session facts of the last two dates, and of the last four after a two-tier run.
+SESSION_FACTS_SQL = session_facts_sql(DEFAULT_AS_OF, 1)
+REFRESH_TWO_TIER_SQL = session_facts_sql(DEFAULT_AS_OF, 3)

@@ -15,10 +15,23 @@ from tidemark.operators.sessions import session_facts
 from tidemark.plans.inputs import events_for
 from tidemark.sources.schemas import MART_COLUMNS
 
-PURCHASE = F.col("event_name") == F.lit("purchase")
-PAGE_VIEW = F.col("event_name") == F.lit("page_view")
-REVENUE = F.col("ecommerce.purchase_revenue")
-BOTH_IDS = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+
+def _purchase() -> F.Column:
+    return F.col("event_name") == F.lit("purchase")
+
+
+def _page_view() -> F.Column:
+    return F.col("event_name") == F.lit("page_view")
+
+
+def _rev() -> F.Column:
+    return F.col("ecommerce.purchase_revenue")
+
+
+def _both_ids() -> F.Column:
+    return F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+
+
 SESSION = ["user_pseudo_id", "ga_session_id"]
 
 # Ordered steps of the shop funnel.
@@ -26,11 +39,11 @@ FUNNEL_STEPS = ["page_view", "view_item", "add_to_cart", "begin_checkout", "purc
 
 
 def _sessions_distinct() -> F.Column:
-    return F.count_distinct(F.when(BOTH_IDS, F.struct(*SESSION)))
+    return F.count_distinct(F.when(_both_ids(), F.struct(*SESSION)))
 
 
 def _revenue() -> F.Column:
-    return F.coalesce(F.sum(F.when(PURCHASE, REVENUE)), F.lit(0.0))
+    return F.coalesce(F.sum(F.when(_purchase(), _rev())), F.lit(0.0))
 
 
 def consent_breakdown(events: DataFrame) -> DataFrame:
@@ -51,7 +64,7 @@ def device_geo_daily(events: DataFrame) -> DataFrame:
     ).agg(
         _sessions_distinct().alias("sessions"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(PURCHASE).alias("purchases"),
+        F.count_if(_purchase()).alias("purchases"),
         _revenue().alias("revenue"),
     )
 
@@ -64,7 +77,7 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("user_pseudo_id").alias("visitors"),
-            F.count_if(PURCHASE).alias("purchases"),
+            F.count_if(_purchase()).alias("purchases"),
         )
     )
 
@@ -74,7 +87,7 @@ def channel_daily(events: DataFrame) -> DataFrame:
     return events.groupBy("event_date", "session_source", "session_medium").agg(
         _sessions_distinct().alias("sessions"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(PURCHASE).alias("purchases"),
+        F.count_if(_purchase()).alias("purchases"),
         _revenue().alias("revenue"),
     )
 
@@ -89,11 +102,11 @@ def landing_pages(events: DataFrame) -> DataFrame:
         "event_date",
     )
     sessions = (
-        events.where(BOTH_IDS)
+        events.where(_both_ids())
         .groupBy(*SESSION)
         .agg(
-            F.min(F.when(PAGE_VIEW, landing)).alias("_landing"),
-            F.bool_or(PURCHASE).alias("_purchased"),
+            F.min(F.when(_page_view(), landing)).alias("_landing"),
+            F.bool_or(_purchase()).alias("_purchased"),
         )
         .where(F.col("_landing").isNotNull())
     )
@@ -106,7 +119,7 @@ def landing_pages(events: DataFrame) -> DataFrame:
 def page_daily(events: DataFrame) -> DataFrame:
     """Page views, visitors and sessions per date and page path."""
     return (
-        events.where(PAGE_VIEW)
+        events.where(_page_view())
         .groupBy("event_date", page_path().alias("page_path"))
         .agg(
             F.count(F.lit(1)).alias("views"),
@@ -119,7 +132,7 @@ def page_daily(events: DataFrame) -> DataFrame:
 def top_pages_daily(events: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most viewed page paths of each date (ties by path)."""
     views = (
-        events.where(PAGE_VIEW & F.col("page_location").isNotNull())
+        events.where(_page_view() & F.col("page_location").isNotNull())
         .groupBy("event_date", page_path().alias("page_path"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
@@ -179,15 +192,15 @@ def engaged_sessions(events: DataFrame) -> DataFrame:
 
 def ecommerce_daily(events: DataFrame) -> DataFrame:
     """Orders, revenue and average order value per date, each transaction id once."""
-    purchases = events.where(PURCHASE)
+    purchases = events.where(_purchase())
     tid = F.col("ecommerce.transaction_id")
     first_row = F.struct(
         F.col("event_timestamp").isNull().alias("_n"),
         "event_timestamp",
-        REVENUE.isNull().alias("_rn"),
-        (-REVENUE).alias("_neg_revenue"),
+        _rev().isNull().alias("_rn"),
+        (-_rev()).alias("_neg_revenue"),
         "event_date",
-        REVENUE.alias("revenue"),
+        _rev().alias("revenue"),
     )
     orders = (
         purchases.where(tid.isNotNull())
@@ -201,7 +214,7 @@ def ecommerce_daily(events: DataFrame) -> DataFrame:
         )
     )
     untracked = purchases.where(tid.isNull()).select(
-        "event_date", F.lit(0).alias("_order"), REVENUE.alias("_revenue"), F.lit(0).alias("_event")
+        "event_date", F.lit(0).alias("_order"), _rev().alias("_revenue"), F.lit(0).alias("_event")
     )
     counted = purchases.select(
         "event_date",
@@ -229,14 +242,14 @@ def duplicate_transactions(events: DataFrame) -> DataFrame:
     """Transaction ids recorded by more than one purchase event."""
     tid = F.col("ecommerce.transaction_id")
     return (
-        events.where(PURCHASE & tid.isNotNull())
+        events.where(_purchase() & tid.isNotNull())
         .groupBy(tid.alias("transaction_id"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("user_pseudo_id").alias("visitors"),
             F.min("event_timestamp").alias("first_timestamp"),
             F.max("event_timestamp").alias("last_timestamp"),
-            F.count_distinct(REVENUE).alias("revenue_values"),
+            F.count_distinct(_rev()).alias("revenue_values"),
         )
         .where(F.col("events") > 1)
     )
@@ -248,7 +261,7 @@ def conversion_funnel(events: DataFrame, steps: list[str] = FUNNEL_STEPS) -> Dat
     Step k is found by joining the sessions that reached step k-1 with only
     the rows named step k, so each step shuffles just its own events.
     """
-    keyed = events.where(BOTH_IDS)
+    keyed = events.where(_both_ids())
     sessions = keyed.groupBy(*SESSION).agg(
         F.min(F.struct(F.col("event_timestamp").isNull().alias("_n"), "event_timestamp", "event_date")).alias("_first")
     ).select(*SESSION, F.col("_first.event_date").alias("event_date"))
@@ -292,7 +305,7 @@ def conversion_funnel(events: DataFrame, steps: list[str] = FUNNEL_STEPS) -> Dat
 def session_rollup(events: DataFrame) -> DataFrame:
     """One row per visitor session over full history, merging date and attribution splits."""
     return (
-        events.where(BOTH_IDS)
+        events.where(_both_ids())
         .groupBy(*SESSION)
         .agg(
             F.min("event_date").alias("first_date"),
@@ -300,9 +313,9 @@ def session_rollup(events: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("session_start_timestamp"),
             F.max("event_timestamp").alias("session_end_timestamp"),
             F.count(F.lit(1)).alias("events"),
-            F.count_if(PAGE_VIEW).alias("page_views"),
-            F.count_if(PURCHASE).alias("purchases"),
-            F.sum(F.when(PURCHASE, REVENUE)).alias("revenue"),
+            F.count_if(_page_view()).alias("page_views"),
+            F.count_if(_purchase()).alias("purchases"),
+            F.sum(F.when(_purchase(), _rev())).alias("revenue"),
             F.count_distinct("session_source").alias("sources"),
             F.bool_or(F.col("user_id").isNotNull()).alias("registered"),
         )
@@ -323,7 +336,7 @@ def gap_sessionization(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def page_transitions(events: DataFrame) -> DataFrame:
     """Counts of page-to-next-page transitions inside sessions."""
     views = events.where(
-        PAGE_VIEW & BOTH_IDS & F.col("event_timestamp").isNotNull()
+        _page_view() & _both_ids() & F.col("event_timestamp").isNotNull()
     ).select(*SESSION, "event_timestamp", page_path().alias("page"), "page_location")
     order = [F.col("event_timestamp").asc(), F.col("page_location").asc_nulls_first()]
     order_struct = F.struct(
