@@ -50,7 +50,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 def test_rebuild_keys_on_odd_rows(spark, odd):
     """Odd rows hold keys tied on export and load time with different content;
-    any one of them may be kept, so compare the kept keys and dates."""
-    key = "event_date, user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id"
+    any one of them may be kept (even one with another date), so compare the keys."""
+    key = "user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id"
     got = marts.rebuilt_mart(spark, odd).select(*[c.strip() for c in key.split(",")])
     assert_same(got, odd, f"SELECT {key} FROM ({refresh.FULL_REBUILD_SQL})")
