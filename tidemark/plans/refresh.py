@@ -193,17 +193,10 @@ def append_new_dates(
     start = append_start(table, as_of)
     if start > as_of:
         return AppendReport([], [], 0, 0, start=start)
-    counts = Observation("append_input")
     raw = read_daily(spark, root, start, as_of, as_datetime(seen_by) if seen_by else None)
-    flat = keep_window(flatten_exports(raw, None, APPEND_COLUMNS), None, None, counts)
-    report = table.append(flat.select(*APPEND_COLUMNS))
-    return AppendReport(
-        report.dates_written,
-        [],
-        int(observed(counts).get("rows_left_out") or 0),
-        int(observed(counts).get("rows_read") or 0),
-        start=start,
-    )
+    flat = flatten_exports(raw, None, APPEND_COLUMNS).select(*APPEND_COLUMNS)
+    report = table.append(flat, keep=F.col("event_date").isNotNull())
+    return AppendReport(report.dates_written, [], report.rows_left_out, None, start=start)
 
 
 def recover_append(

@@ -111,7 +111,8 @@ class PartitionedTable:
 
     # -- writes ------------------------------------------------------------
     def _layout(self, df: DataFrame) -> DataFrame:
-        df = df.select(*self.stored_columns)
+        extra = [c for c in df.columns if c == "_keep"]
+        df = df.select(*self.stored_columns, *extra)
         keys: list[Column] = [F.col(self.partition_col)]
         sort: list[Column] = [F.col(self.partition_col)]
         if self.cluster_by:
@@ -121,7 +122,30 @@ class PartitionedTable:
             keys.append(F.col(self.range_tiebreak))
         return df.repartitionByRange(*keys).sortWithinPartitions(*sort)
 
-    def _insert(self, df: DataFrame, mode: str, overwrite_mode: str) -> None:
+    def _insert(
+        self,
+        df: DataFrame,
+        mode: str,
+        overwrite_mode: str,
+        observation: Observation | None = None,
+        keep: Column | None = None,
+    ) -> None:
+        """Lay out and write ``df``.
+
+        ``observation`` collects, after the layout shuffle (so exactly once even
+        though range partitioning samples its input first), the dates written
+        and the count of rows dropped by ``keep``.
+        """
+        rows = self._layout(df if keep is None else df.withColumn("_keep", keep))
+        if observation is not None:
+            dropped = F.count_if(~F.col("_keep")) if keep is not None else F.lit(0)
+            rows = rows.observe(
+                observation,
+                F.collect_set(F.when(F.col("_keep"), F.col(self.partition_col)) if keep is not None else F.col(self.partition_col)).alias("dates"),
+                dropped.alias("rows_dropped"),
+            )
+        if keep is not None:
+            rows = rows.where("_keep").drop("_keep")
         with session_conf(
             self.spark,
             {
@@ -129,7 +153,7 @@ class PartitionedTable:
                 "spark.sql.files.maxRecordsPerFile": MAX_RECORDS_PER_FILE,
             },
         ):
-            self._layout(df).write.mode(mode).insertInto(self.name)
+            rows.write.mode(mode).insertInto(self.name)
 
     def _clear(self, day: dt.date) -> None:
         """Empty one partition through Spark, then drop it from the catalog."""
@@ -158,8 +182,7 @@ class PartitionedTable:
         rows of dates in scope.
         """
         written = Observation(f"written_{self.name}")
-        rows = df.observe(written, F.collect_set(self.partition_col).alias("dates"))
-        self._insert(rows, "overwrite", "dynamic")
+        self._insert(df, "overwrite", "dynamic", written)
         dates = sorted(observed(written).get("dates") or [])
         got = set(dates)
         stale = [d for d in self.partitions() if in_scope(d) and d not in got]
@@ -178,19 +201,25 @@ class PartitionedTable:
         in_window = F.col(self.partition_col).between(F.lit(start), F.lit(end))
         return self.replace_dates(df.where(in_window), lambda d: start <= d <= end)
 
-    def append(self, df: DataFrame) -> WriteReport:
-        """Add rows without touching existing ones (creates partitions as needed)."""
+    def append(self, df: DataFrame, keep: Column | None = None) -> WriteReport:
+        """Add rows without touching existing ones (creates partitions as needed).
+
+        Rows failing ``keep`` are not written; their count is ``rows_left_out``.
+        """
         written = Observation(f"appended_{self.name}")
-        rows = df.observe(written, F.collect_set(self.partition_col).alias("dates"))
-        self._insert(rows, "append", "static")
-        return WriteReport(dates_written=sorted(observed(written).get("dates") or []), dates_cleared=[])
+        self._insert(df, "append", "static", written, keep)
+        metrics = observed(written)
+        return WriteReport(
+            dates_written=sorted(metrics.get("dates") or []),
+            dates_cleared=[],
+            rows_left_out=int(metrics.get("rows_dropped") or 0),
+        )
 
     def overwrite(self, df: DataFrame) -> WriteReport:
         """Replace the whole table with ``df``."""
         before = self.partitions()
         written = Observation(f"overwritten_{self.name}")
-        rows = df.observe(written, F.collect_set(self.partition_col).alias("dates"))
-        self._insert(rows, "overwrite", "static")
+        self._insert(df, "overwrite", "static", written)
         dates = sorted(observed(written).get("dates") or [])
         gone = [d for d in before if d not in set(dates)]
         for day in gone:
