@@ -101,7 +101,12 @@ class PartitionedTable:
 
     # -- reads -------------------------------------------------------------
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-        """The stored rows, optionally only dates in ``[start, end]`` (pruned by partition)."""
+        """The stored rows, optionally only dates in ``[start, end]`` (pruned by partition).
+
+        The table is refreshed first: writers in other sessions (a streaming
+        query runs in its own) leave this session's cached file listing stale.
+        """
+        self.spark.catalog.refreshTable(self.name)
         df = self.spark.table(self.name)
         if start is not None:
             df = df.where(F.col(self.partition_col) >= F.lit(as_date(start)))
