@@ -12,7 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_AS_OF, DEFAULT_REPORT_TIME, PRICE_PER_TB_USD, as_date, as_datetime
+from tidemark.config import (
+    DEFAULT_AS_OF,
+    DEFAULT_REPORT_TIME,
+    PRICE_PER_TB_USD,
+    as_date,
+    as_datetime,
+    ensure_checkpoint_dir,
+)
 from tidemark.functions.dates import ts_literal
 from tidemark.functions.predicates import DENIED, GRANTED, is_direct_pair
 from tidemark.operators.dedup import first_per_group
@@ -289,9 +296,16 @@ def check_registration_report(spark: SparkSession, root: str, as_of: dt.date = D
 
 
 def run_checks_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, fail: bool = False) -> DataFrame:
-    """All seven checks over the mart built from every shard, sessions of ``[D-3, D]``."""
+    """All seven checks over the mart built from every shard, sessions of ``[D-3, D]``.
+
+    The checks read at most the nine dates ``[D-8, D]``; that slice of the
+    deduplicated mart is computed once and checkpointed to the shared folder,
+    so the seven checks do not each redo the full-history dedup.
+    """
     d = as_date(as_of)
-    mart = build_events(spark, root, MART_COLUMNS, None, d, stable_ties=False)
+    ensure_checkpoint_dir(spark)
+    full = build_events(spark, root, MART_COLUMNS, None, d, stable_ties=False)
+    mart = full.where(_days(d, 8)).checkpoint()
     return run_checks(mart, session_facts(mart.where(_days(d, 3))), appended_events(spark, root, d), d, fail)
 
 
