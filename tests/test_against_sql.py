@@ -32,8 +32,18 @@ CASES = {
     "attribution_gap": (exports_audit.attribution_gap_report, exports_audit.ATTRIBUTION_GAP_SQL),
     "export_freshness": (exports_audit.freshness_report, exports_audit.EXPORT_FRESHNESS_SQL),
 }
-CASES.update({name: (fn, sql) for name, (fn, sql) in audience.SQL_CASES.items()} if hasattr(audience, "SQL_CASES") else {})
-CASES.update({name: (fn, sql) for name, (fn, sql) in traffic.SQL_CASES.items()} if hasattr(traffic, "SQL_CASES") else {})
+CASES.update(
+    {
+        "consent_breakdown": (traffic.consent_breakdown_report, traffic.CONSENT_BREAKDOWN_SQL),
+        "hourly_traffic": (traffic.hourly_traffic_report, traffic.HOURLY_TRAFFIC_SQL),
+        "channel_daily": (traffic.channel_daily_report, traffic.CHANNEL_DAILY_SQL),
+        "page_daily": (traffic.page_daily_report, traffic.PAGE_DAILY_SQL),
+        "session_rollup": (traffic.session_rollup_report, traffic.SESSION_ROLLUP_SQL),
+        "duplicate_transactions": (traffic.duplicate_transactions_report, traffic.DUPLICATE_TRANSACTIONS_SQL),
+        "visitor_summary": (audience.visitor_summary_report, audience.VISITOR_SUMMARY_SQL),
+        "new_vs_returning": (audience.new_vs_returning_report, audience.NEW_VS_RETURNING_SQL),
+    }
+)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

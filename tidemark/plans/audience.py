@@ -414,3 +414,28 @@ def lifetime_value_report(spark: SparkSession, root: str, as_of: dt.date = DEFAU
 
 def approx_visitors_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
     return approx_daily_visitors(events_for(spark, root, ["event_date", "user_pseudo_id"], as_of, mart))
+
+
+# DuckDB statements of some visitor reports over the exports, as independent references.
+def _mart_sql() -> str:
+    from tidemark.plans.refresh import mart_sql
+
+    return mart_sql()
+
+
+VISITOR_SUMMARY_SQL = _mart_sql() + """
+SELECT user_pseudo_id, min(event_date) AS first_date, max(event_date) AS last_date, count(*) AS events,
+       count(DISTINCT ga_session_id) AS sessions, count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       coalesce(sum(CASE WHEN event_name = 'purchase' THEN ecommerce.purchase_revenue END), 0.0) AS revenue,
+       count(DISTINCT user_id) AS user_ids,
+       (count(*) FILTER (WHERE analytics_storage_consent = 'Granted'))::DOUBLE / count(*) AS granted_share
+FROM mart WHERE user_pseudo_id IS NOT NULL GROUP BY 1
+"""
+
+NEW_VS_RETURNING_SQL = _mart_sql() + """
+, d AS (SELECT DISTINCT user_pseudo_id, event_date FROM mart WHERE user_pseudo_id IS NOT NULL),
+f AS (SELECT user_pseudo_id, min(event_date) AS first_date FROM d GROUP BY 1)
+SELECT event_date, count(*) AS visitors, count(*) FILTER (WHERE event_date = first_date) AS new_visitors,
+       count(*) - count(*) FILTER (WHERE event_date = first_date) AS returning_visitors
+FROM d JOIN f USING (user_pseudo_id) GROUP BY 1
+"""

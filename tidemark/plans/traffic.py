@@ -397,3 +397,60 @@ def engagement_quantiles_report(
 ) -> DataFrame:
     """Quantiles over session facts of every date of the mart."""
     return engagement_quantiles(session_facts(events_for(spark, root, MART_COLUMNS, as_of, mart)))
+
+
+# DuckDB statements of some reports over the exports, as independent references.
+def _mart_sql() -> str:
+    from tidemark.plans.refresh import mart_sql
+
+    return mart_sql()
+
+
+_SESSIONS = (
+    "count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL "
+    "THEN struct_pack(v := user_pseudo_id, s := ga_session_id) END)"
+)
+_REVENUE = "coalesce(sum(CASE WHEN event_name = 'purchase' THEN ecommerce.purchase_revenue END), 0.0)"
+
+CONSENT_BREAKDOWN_SQL = _mart_sql() + """
+SELECT event_date, geo.country AS country, analytics_storage_consent AS consent,
+       count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors
+FROM mart GROUP BY 1, 2, 3
+"""
+
+HOURLY_TRAFFIC_SQL = _mart_sql() + """
+SELECT make_timestamp(event_timestamp - event_timestamp % 3600000000) AS hour_start,
+       count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases
+FROM mart WHERE event_timestamp IS NOT NULL GROUP BY 1
+"""
+
+CHANNEL_DAILY_SQL = _mart_sql() + f"""
+SELECT event_date, session_source, session_medium, {_SESSIONS} AS sessions, count(*) AS events,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases, {_REVENUE} AS revenue
+FROM mart GROUP BY 1, 2, 3
+"""
+
+PAGE_DAILY_SQL = _mart_sql() + f"""
+SELECT event_date, split_part(page_location, '?', 1) AS page_path, count(*) AS views,
+       count(DISTINCT user_pseudo_id) AS visitors, {_SESSIONS} AS sessions
+FROM mart WHERE event_name = 'page_view' GROUP BY 1, 2
+"""
+
+SESSION_ROLLUP_SQL = _mart_sql() + """
+SELECT user_pseudo_id, ga_session_id, min(event_date) AS first_date, max(event_date) AS last_date,
+       min(event_timestamp) AS session_start_timestamp, max(event_timestamp) AS session_end_timestamp,
+       count(*) AS events, count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       sum(CASE WHEN event_name = 'purchase' THEN ecommerce.purchase_revenue END) AS revenue,
+       count(DISTINCT session_source) AS sources, bool_or(user_id IS NOT NULL) AS registered
+FROM mart WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY 1, 2
+"""
+
+DUPLICATE_TRANSACTIONS_SQL = _mart_sql() + """
+SELECT ecommerce.transaction_id AS transaction_id, count(*) AS events,
+       count(DISTINCT user_pseudo_id) AS visitors, min(event_timestamp) AS first_timestamp,
+       max(event_timestamp) AS last_timestamp, count(DISTINCT ecommerce.purchase_revenue) AS revenue_values
+FROM mart WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
