@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_AS_OF, ensure_checkpoint_dir
+from tidemark.config import DEFAULT_AS_OF, fresh_location
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.predicates import DIRECT_MEDIUM, DIRECT_SOURCE, is_granted
+from tidemark.operators.components import connected_components
 from tidemark.plans.inputs import events_for
+from tidemark.sinks.scratch import Scratch, stored
 
 
 def _purchase() -> F.Column:
@@ -198,59 +200,36 @@ def registration_attribution(events: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- identity
-def identity_components(events: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_components(events: DataFrame) -> DataFrame:
     """Connected components of visitor ids linked through shared login ids.
 
-    Min-label propagation over the bipartite (visitor, login) edge list: each
-    round moves the smallest visitor id across every edge, using only grouped
-    ``min`` (combined map-side) and equi-joins. The edge list is deduplicated
-    first, and labels are checkpointed to the shared folder every round so that
-    lineage stays short. Stops when no label changes.
+    Visitors and logins are the two kinds of nodes of one graph; a one-letter
+    prefix keeps equal ids apart and sorts visitors first, so a component's
+    smallest node is always a visitor. The result is stored under the shared
+    folder, because the tables it comes from are dropped on return.
     """
     spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    visitors = (
-        events.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct()
-    )
-    edges = (
-        events.where(F.col("user_pseudo_id").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_pseudo_id", "user_id")
-        .distinct()
-        .checkpoint()
-    )
-    labels = visitors.select("user_pseudo_id", F.col("user_pseudo_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        login_labels = (
-            edges.join(labels, "user_pseudo_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        )
-        pushed = edges.join(login_labels, "user_id").groupBy("user_pseudo_id").agg(
-            F.min("label").alias("_pushed")
+    known = events.where(F.col("user_pseudo_id").isNotNull())
+    visitor, login = F.concat(F.lit("a"), "user_pseudo_id"), F.concat(F.lit("b"), "user_id")
+    # A visitor who never signed in is linked to itself only.
+    links = known.select(visitor.alias("u"), F.coalesce(login, visitor).alias("v")).distinct()
+    with Scratch(spark, "identity") as scratch:
+        labels = connected_components(scratch.store(links, "links"), scratch)
+        is_visitor = F.col("node").startswith("a")
+        sizes = labels.groupBy("label").agg(
+            F.count_if(~is_visitor).alias("user_ids"), F.count_if(is_visitor).alias("visitors")
         )
-        updated = labels.join(pushed, "user_pseudo_id", "left").select(
-            "user_pseudo_id",
-            F.least("label", F.coalesce("_pushed", "label")).alias("label"),
-            (F.col("_pushed") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    login_labels = edges.join(labels, "user_pseudo_id").select("user_id", "label").distinct()
-    logins = login_labels.groupBy("label").agg(F.count(F.lit(1)).alias("user_ids"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("visitors"))
-    return (
-        labels.join(sizes, "label")
-        .join(logins, "label", "left")
-        .select(
-            "user_pseudo_id",
-            F.col("label").alias("person_id"),
-            F.coalesce("user_ids", F.lit(0)).cast("long").alias("user_ids"),
-            "visitors",
+        people = (
+            labels.where(is_visitor)
+            .join(sizes, "label")
+            .select(
+                F.expr("substring(node, 2)").alias("user_pseudo_id"),
+                F.expr("substring(label, 2)").alias("person_id"),
+                "user_ids",
+                "visitors",
+            )
         )
-    )
+        return stored(people, fresh_location(spark, "identity"))
 
 
 # ------------------------------------------------------------------- activity
