@@ -67,7 +67,7 @@ def made_up_corpus(seed):
     return list(enumerate(texts, start=7))
 
 
-@pytest.mark.parametrize("frequent", [64, 3])
+@pytest.mark.parametrize("frequent", [16, 3])
 def test_same_groups_as_all_pairs(spark, monkeypatch, frequent):
     # With a low limit the shared passage is frequent and indexed in pairs.
     monkeypatch.setattr(nd, "FREQUENT_CENTRES", frequent)
@@ -91,6 +91,17 @@ def test_empty_table_missing_ids_and_repeated_rows(spark):
     )
 
 
+def test_parities_never_bound_too_low():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        pool = rng.integers(0, 1 << 63, rng.integers(1, 900)).astype(np.uint64)
+        one, two = (np.unique(rng.choice(pool, rng.integers(1, len(pool) + 1))) for _ in range(2))
+        bound = nd.most_shared(len(one), nd.parities(one), len(two), nd.parities(two))
+        assert bound >= len(np.intersect1d(one, two))
+
+
 def test_key_pairs_cover_frequent_shingles():
     import numpy as np
 

@@ -37,9 +37,10 @@ SHINGLE_WORDS = 5
 LINK_PARTS, LINK_WHOLE = 75, 100
 FARTHEST = 1 - LINK_PARTS / LINK_WHOLE
 # A shingle held by more centres than this is frequent and indexed in pairs.
-FREQUENT_CENTRES = 64
+FREQUENT_CENTRES = 16
 # Frequent shingles told to every task (8 bytes each); the others stay single keys.
 MOST_FREQUENT = 1 << 18
+HALF = np.uint64(1 << 63)
 # Independent minimal hashes through which near copies find their centre.
 GATHERING_KEYS = 4
 
@@ -198,13 +199,18 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         ),
         "stars",
     )
-    keys = scratch.store(_index_keys(items, stars), "keys")
+    indexed = scratch.store(_indexed(items, stars), "indexed")
+    signatures = indexed.select("doc_id", "size", "bits")
+    keys = indexed.join(stars, "doc_id").select(
+        F.explode("keys").alias("key"), "doc_id", "centre", "radius", "size"
+    )
     found = near.select(F.col("a").alias("u"), F.col("b").alias("v"))
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         """Compare pairs; add the links to those found, return what stays open."""
         nonlocal found
-        checked = scratch.store(_compared(pairs, items), name)
+        possible = scratch.store(_possible(pairs, signatures), f"{name}-possible")
+        checked = scratch.store(_compared(possible, items), name)
         found = found.unionByName(
             checked.where(_is_link()).select(F.col("a").alias("u"), F.col("b").alias("v"))
         )
@@ -250,6 +256,49 @@ def _distance() -> F.Column:
     return (1 - F.col("shared") / F.col("total")).alias("distance")
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of at least four times as many bins as shingles: odd or even count."""
+    width = max(64, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    return np.packbits(np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width) & 1)
+
+
+def most_shared(size_a: int, bits_a: np.ndarray, size_b: int, bits_b: np.ndarray) -> int:
+    """An upper bound of the shingles two sets share, from their parities.
+
+    A bin whose parity differs holds a shingle that only one of the sets has.
+    The longer row of bins is folded to the length of the other.
+    """
+    if len(bits_a) > len(bits_b):
+        bits_a, bits_b = bits_b, bits_a
+    folded = np.bitwise_xor.reduce(bits_b.reshape(-1, len(bits_a)), axis=0)
+    return (size_a + size_b - int(np.bitwise_count(folded ^ bits_a).sum())) // 2
+
+
+def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs whose parities leave room for a link, of themselves or within their reach."""
+
+    def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = (batch[name] for name in ("size_a", "bits_a", "size_b", "bits_b", "reach_a", "reach_b"))
+            keep = []
+            for size_a, bits_a, size_b, bits_b, reach_a, reach_b in zip(*columns):
+                bits = np.frombuffer(bits_a, np.uint8), np.frombuffer(bits_b, np.uint8)
+                shared = min(size_a, size_b, most_shared(size_a, bits[0], size_b, bits[1]))
+                distance = 1 - shared / (size_a + size_b - shared)
+                keep.append(distance <= FARTHEST + reach_a + reach_b + 1e-9)
+            yield batch.loc[keep, ["a", "b", "reach_a", "reach_b"]]
+
+    sides = [
+        signatures.select(F.col("doc_id").alias(s), F.col("size").alias(f"size_{s}"), F.col("bits").alias(f"bits_{s}"))
+        for s in "ab"
+    ]
+    return (
+        pairs.join(sides[0], "a")
+        .join(sides[1], "b")
+        .mapInPandas(filtered, "a long, b long, reach_a double, reach_b double")
+    )
+
+
 def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Exact size of the intersection and union of each pair of items (``a``, ``b``)."""
 
@@ -301,14 +350,15 @@ def _gathered(items: DataFrame) -> DataFrame:
     return rows.join(lowest, "key").where("a != b").select("a", "b").distinct()
 
 
-def _index_keys(items: DataFrame, stars: DataFrame) -> DataFrame:
-    """Index keys of every item with its centre: (key, doc_id, centre, radius)."""
+def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
+    """Index keys, set size and parities of every item: (doc_id, size, bits, keys)."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
         for batch in slices(batches):
-            sets = [shingle_set(text, numbers).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"shingles": sets})
+            sets = [shingle_set(text, numbers) for text in batch["text"]]
+            # Prefixes hold low numbers, so only the lower half is worth counting.
+            yield pd.DataFrame({"shingles": [s[: np.searchsorted(s, HALF)].view(np.int64) for s in sets]})
 
     centres = items.join(stars.where("doc_id = centre"), "doc_id", "left_semi")
     frequent = (
@@ -328,14 +378,17 @@ def _index_keys(items: DataFrame, stars: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
         for batch in slices(batches):
-            found = [_keys_of(shingle_set(text, numbers), common.value) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": found})
+            sets = [shingle_set(text, numbers) for text in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"],
+                    "size": [len(shingles) for shingles in sets],
+                    "bits": [parities(shingles).tobytes() for shingles in sets],
+                    "keys": [_keys_of(shingles, common.value) for shingles in sets],
+                }
+            )
 
-    return (
-        items.mapInPandas(keys, "doc_id long, keys array<long>")
-        .join(stars, "doc_id")
-        .select(F.explode("keys").alias("key"), "doc_id", "centre", "radius")
-    )
+    return items.mapInPandas(keys, "doc_id long, size int, bits binary, keys array<long>")
 
 
 def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -358,13 +411,19 @@ def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _centre_pairs(keys: DataFrame) -> DataFrame:
     """Pairs of centres with a key in common and how far their members reach."""
-    reach = keys.groupBy("key", "centre").agg(F.max("radius").alias("reach"))
-    one = reach.select("key", F.col("centre").alias("a"), F.col("reach").alias("reach_a"))
-    two = reach.select("key", F.col("centre").alias("b"), F.col("reach").alias("reach_b"))
+    groups = keys.groupBy("key", "centre").agg(
+        F.max("radius").alias("reach"), F.min("size").alias("least"), F.max("size").alias("most")
+    )
+    one = groups.select("key", *(F.col(c).alias(f"{c}_a") for c in ("centre", "reach", "least", "most")))
+    two = groups.select("key", *(F.col(c).alias(f"{c}_b") for c in ("centre", "reach", "least", "most")))
+    # A set shares no more than its size, so linked sets are of similar size.
+    similar = (F.col("most_a") * LINK_WHOLE >= F.col("least_b") * LINK_PARTS) & (
+        F.col("most_b") * LINK_WHOLE >= F.col("least_a") * LINK_PARTS
+    )
     return (
         one.join(two, "key")
-        .where("a < b")
-        .groupBy("a", "b")
+        .where((F.col("centre_a") < F.col("centre_b")) & similar)
+        .groupBy(F.col("centre_a").alias("a"), F.col("centre_b").alias("b"))
         .agg(F.max("reach_a").alias("reach_a"), F.max("reach_b").alias("reach_b"))
     )
 
