@@ -40,7 +40,6 @@ FARTHEST = 1 - LINK_PARTS / LINK_WHOLE
 FREQUENT_CENTRES = 16
 # Frequent shingles told to every task (8 bytes each); the others stay single keys.
 MOST_FREQUENT = 1 << 18
-HALF = np.uint64(1 << 63)
 # Independent minimal hashes through which near copies find their centre.
 GATHERING_KEYS = 4
 
@@ -186,9 +185,10 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     )
     items = scratch.store(docs.join(chosen, "doc_id", "left_semi"), "items")
 
+    signatures = scratch.store(_signatures(items), "signatures")
+    gathered = scratch.store(_possible(_gathered(items), signatures), "gathered")
     near = scratch.store(
-        _compared(_gathered(items), items).where(_is_link()).select("a", "b", _distance()),
-        "near",
+        _compared(gathered, items).where(_is_link()).select("a", "b", _distance()), "near"
     )
     centres = near.groupBy("a").agg(F.min(F.struct("b", "distance")).alias("to"))
     stars = scratch.store(
@@ -200,7 +200,6 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         "stars",
     )
     indexed = scratch.store(_indexed(items, stars), "indexed")
-    signatures = indexed.select("doc_id", "size", "bits")
     keys = indexed.join(stars, "doc_id").select(
         F.explode("keys").alias("key"), "doc_id", "centre", "radius", "size"
     )
@@ -274,6 +273,24 @@ def most_shared(size_a: int, bits_a: np.ndarray, size_b: int, bits_b: np.ndarray
     return (size_a + size_b - int(np.bitwise_count(folded ^ bits_a).sum())) // 2
 
 
+def _signatures(items: DataFrame) -> DataFrame:
+    """Set size and parities of every item."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = WordNumbers()
+        for batch in slices(batches):
+            sets = [shingle_set(text, numbers) for text in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"],
+                    "size": [len(shingles) for shingles in sets],
+                    "bits": [parities(shingles).tobytes() for shingles in sets],
+                }
+            )
+
+    return items.mapInPandas(sign, "doc_id long, size int, bits binary")
+
+
 def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs whose parities leave room for a link, of themselves or within their reach."""
 
@@ -347,18 +364,18 @@ def _gathered(items: DataFrame) -> DataFrame:
         "a", F.explode("keys").alias("key")
     )
     lowest = rows.groupBy("key").agg(F.min("a").alias("b"))
-    return rows.join(lowest, "key").where("a != b").select("a", "b").distinct()
+    pairs = rows.join(lowest, "key").where("a != b").select("a", "b").distinct()
+    return pairs.select("a", "b", F.lit(0.0).alias("reach_a"), F.lit(0.0).alias("reach_b"))
 
 
 def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
-    """Index keys, set size and parities of every item: (doc_id, size, bits, keys)."""
+    """Set size and index keys of every item: (doc_id, size, keys)."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
         for batch in slices(batches):
             sets = [shingle_set(text, numbers) for text in batch["text"]]
-            # Prefixes hold low numbers, so only the lower half is worth counting.
-            yield pd.DataFrame({"shingles": [s[: np.searchsorted(s, HALF)].view(np.int64) for s in sets]})
+            yield pd.DataFrame({"shingles": [shingles.view(np.int64) for shingles in sets]})
 
     centres = items.join(stars.where("doc_id = centre"), "doc_id", "left_semi")
     frequent = (
@@ -383,12 +400,11 @@ def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "size": [len(shingles) for shingles in sets],
-                    "bits": [parities(shingles).tobytes() for shingles in sets],
                     "keys": [_keys_of(shingles, common.value) for shingles in sets],
                 }
             )
 
-    return items.mapInPandas(keys, "doc_id long, size int, bits binary, keys array<long>")
+    return items.mapInPandas(keys, "doc_id long, size int, keys array<long>")
 
 
 def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
