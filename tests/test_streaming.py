@@ -16,7 +16,7 @@ from tidemark.streaming.today import hourly_counts, ingest_intraday
 
 
 def test_restart_gives_the_batch_result(spark, sf001):
-    raw = spark.read.schema(EXPORT_SCHEMA).parquet(export_path(sf001, "intraday_export"))
+    raw = spark.read.schema(EXPORT_SCHEMA).parquet(export_path(spark, sf001, "intraday_export"))
     folder = tempfile.mkdtemp(prefix="tidemark-stream-")
     # Several append-only files, as hourly exports arrive, with overlapping repeats.
     for part, (lo, hi) in enumerate([(0, 4), (3, 8), (8, 16), (15, 24)]):

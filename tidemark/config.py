@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -38,10 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster setting to read; its own
-        # temporary folder is shared by every task it runs.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        # A single-machine session often names no checkpoint folder; its
+        # warehouse is where it keeps tables anyway.
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(HDFS, object store or a mounted volume) before running tidemark jobs"
@@ -54,6 +52,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path`` and the path as that system knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job's table."""
     return f"{shared_dir(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

@@ -51,7 +51,7 @@ def first_touch(events: DataFrame) -> DataFrame:
         .agg(
             F.min(
                 F.struct(
-                    F.col("event_timestamp").isNotNull().alias("_null_last"),
+                    F.col("event_timestamp").isNull().alias("_null_last"),
                     "event_timestamp",
                     "session_source",
                     "session_medium",

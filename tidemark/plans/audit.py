@@ -47,7 +47,8 @@ def replay_final_mart(
     hi_run = F.least(
         F.date_add("_sd", lookback_days), F.date_add("event_date", lookback_days), F.lit(last)
     )
-    runs = flat.withColumn("_run", F.explode(F.sequence(lo_run, hi_run)))
+    # A row dated far from its shard is in no run's window; a sequence would run backwards.
+    runs = flat.where(lo_run <= hi_run).withColumn("_run", F.explode(F.sequence(lo_run, hi_run)))
     # Run R sees rows loaded by ``at`` on its run date (UTC).
     at_micros = (at.hour * 3600 + at.minute * 60 + at.second) * 1_000_000
     run_micros = F.unix_date("_run").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(at_micros)
@@ -55,7 +56,11 @@ def replay_final_mart(
     kept = first_per_group(
         runs,
         ["_run", *EVENT_KEY],
-        [F.col("_priority").asc(), F.col("loaded_at").desc_nulls_last()],
+        [
+            F.col("_priority").asc(),
+            F.col("loaded_at").desc_nulls_last(),
+            F.xxhash64(*MART_COLUMNS).asc(),
+        ],
     )
     last_cover = F.least(F.date_add("event_date", lookback_days), F.lit(last))
     return kept.where(F.col("_run") == last_cover).select(*MART_COLUMNS)

@@ -175,12 +175,13 @@ def repeated_param_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_repeated_params(raw: DataFrame, location: str) -> int:
-    """Write export rows that repeat a parameter key, whole, to a quarantine folder.
+    """Write export rows that repeat a parameter key, whole, to a new quarantine folder.
 
-    Returns the number of rows set aside.
+    Returns the number of rows set aside. The folder must not exist, so a rerun
+    never doubles the rows of an earlier run.
     """
     affected = raw.where(F.size(repeated_param_keys()) > 0)
-    affected.write.mode("append").partitionBy("export").parquet(location)
+    affected.write.mode("error").partitionBy("export").parquet(location)
     return raw.sparkSession.read.parquet(location).count()
 
 

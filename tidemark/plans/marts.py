@@ -216,7 +216,3 @@ def merged_mart(
     source = R.build_events(spark, root, table.columns, start, end)
     R.merge_window(table, source)
     return table.read()
-
-
-def stored_rows_dated(df: DataFrame, before: dt.date) -> DataFrame:
-    return df.where(F.col("event_date") < F.lit(as_date(before)))

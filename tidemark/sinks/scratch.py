@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.config import fresh_location
+from tidemark.config import file_system, fresh_location
 
 
 class Scratch:
@@ -33,8 +33,7 @@ class Scratch:
         return stored(df, f"{self.location}/{self._tables:03d}-{name}")
 
     def __exit__(self, *exc: object) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files, path = file_system(self.spark, self.location)
         files.delete(path, True)
 
 

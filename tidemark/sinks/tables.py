@@ -188,7 +188,11 @@ class PartitionedTable:
         """
         written = Observation(f"written_{self.name}")
         self._insert(df, "overwrite", "dynamic", written)
-        dates = sorted(observed(written).get("dates") or [])
+        metrics = observed(written)
+        if "dates" not in metrics and not df.isEmpty():
+            # Clearing now would take the rows just written for stale ones.
+            raise RuntimeError(f"{self.name}: the dates written are unknown, so none were cleared")
+        dates = sorted(metrics.get("dates") or [])
         got = set(dates)
         stale = [d for d in self.partitions() if in_scope(d) and d not in got]
         for day in stale:

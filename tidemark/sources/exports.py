@@ -10,12 +10,11 @@ listing when the export is partitioned by shard, skip everything outside them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import as_date, as_datetime
+from tidemark.config import as_date, as_datetime, file_system
 from tidemark.functions.dates import shard_of, ts_literal
 from tidemark.sources.schemas import EXPORT_SCHEMA, JOB_LOG_SCHEMA
 
@@ -23,12 +22,14 @@ DAILY = "daily"
 INTRADAY = "intraday"
 
 
-def export_path(root: str, name: str) -> str:
-    """Location of one input table under a dataset root."""
+def export_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of one input table under a dataset root, on any file system Spark reads.
+
+    ``name.parquet`` if it exists, otherwise the folder ``name``.
+    """
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(single):
-        return single
-    return f"{root.rstrip('/')}/{name}"
+    files, path = file_system(spark, single)
+    return single if files.exists(path) else f"{root.rstrip('/')}/{name}"
 
 
 def _shard_filter(start: dt.date | None, end: dt.date | None) -> Column | None:
@@ -49,7 +50,7 @@ def _read(
     end: dt.date | None,
     seen_by: dt.datetime | None,
 ) -> DataFrame:
-    df = spark.read.schema(EXPORT_SCHEMA).parquet(export_path(root, name))
+    df = spark.read.schema(EXPORT_SCHEMA).parquet(export_path(spark, root, name))
     cond = _shard_filter(start, end)
     if cond is not None:
         # Shard strings are fixed-width digits, so string bounds are date bounds;
@@ -110,4 +111,4 @@ def read_raw_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def read_job_log(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse job log (one row per job)."""
-    return spark.read.schema(JOB_LOG_SCHEMA).parquet(export_path(root, "job_log"))
+    return spark.read.schema(JOB_LOG_SCHEMA).parquet(export_path(spark, root, "job_log"))

@@ -15,12 +15,11 @@ event name, and consent-aware session facts.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_AS_OF, as_date, fresh_location
+from tidemark.config import DEFAULT_AS_OF, as_date, file_system, fresh_location
 from tidemark.functions.dates import hour_start
 from tidemark.operators.dedup import dedup_events
 from tidemark.operators.flatten import flatten_export, keep_window
@@ -37,19 +36,29 @@ def intraday_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(EXPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and "://" not in source and os.path.isfile(source):
-        folder, name = os.path.split(source)
+    files, path = file_system(spark, source)
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-def _append_new(table: PartitionedTable):
+def _append_new(table: PartitionedTable, done: list[int]):
+    """Append the events of a batch that the table lacks and note the batch in ``done``.
+
+    The event time is part of the key, so only stored rows within the batch's
+    range of times can hold one of its keys.
+    """
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         flat = keep_window(flatten_export(batch, INTRADAY, MART_COLUMNS), None, None)
         fresh = dedup_events(flat, tiebreak=MART_COLUMNS).select(*MART_COLUMNS)
-        stored = table.read().select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
+        first, last = fresh.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+        in_range = F.col("event_timestamp").between(first, last) | F.col("event_timestamp").isNull()
+        stored = table.read().where(in_range).select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
         on = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in EVENT_KEY]
         table.append(fresh.join(stored, on, "left_anti"))
+        done.append(batch_id)
 
     return write_batch
 
@@ -68,18 +77,19 @@ def ingest_intraday(
     the same checkpoint), which is how a stop at any point is exercised.
     """
     stream = intraday_stream(spark, source, max_files_per_trigger)
+    done: list[int] = []
     writer = (
-        stream.writeStream.foreachBatch(_append_new(table))
+        stream.writeStream.foreachBatch(_append_new(table, done))
         .option("checkpointLocation", checkpoint)
         .queryName(f"intraday_{table.name}")
     )
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return len(query.recentProgress)
+        return len(done)
     query = writer.trigger(processingTime="0 seconds").start()
     try:
-        while len([p for p in query.recentProgress if p["numInputRows"] > 0]) < max_batches:
+        while len(done) < max_batches:
             if query.exception() is not None:
                 raise query.exception()
             if not query.isActive:
@@ -94,7 +104,7 @@ def today_table(spark: SparkSession, root: str, table: PartitionedTable | None =
     """Ingest the intraday export of ``root`` into a today table (new unless given)."""
     table = table or open_table(spark, "mart")
     checkpoint = checkpoint or fresh_location(spark, "intraday-checkpoint")
-    ingest_intraday(spark, export_path(root, "intraday_export"), table, checkpoint)
+    ingest_intraday(spark, export_path(spark, root, "intraday_export"), table, checkpoint)
     return table
 
 
