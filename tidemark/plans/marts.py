@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, as_date
 from tidemark.operators.flatten import flatten_exports, keep_window
