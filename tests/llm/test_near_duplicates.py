@@ -106,7 +106,7 @@ def test_key_pairs_cover_frequent_shingles():
     import numpy as np
 
     shingles = np.arange(10, 20, dtype=np.uint64)
-    rare_only = nd._keys_of(shingles, np.empty(0, np.uint64))
-    assert len(rare_only) == 3
-    all_frequent = nd._keys_of(shingles, shingles)
-    assert len(all_frequent) == 6
+    keys, pairs, frequent = nd._keys_of(shingles, np.empty(0, np.uint64))
+    assert (len(keys), len(pairs), frequent) == (3, 0, 0)
+    keys, pairs, frequent = nd._keys_of(shingles, shingles)
+    assert (len(keys), len(pairs), frequent) == (0, 6, 10)

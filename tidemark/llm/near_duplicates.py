@@ -7,8 +7,8 @@ groups those links connect. It never compares all pairs of a large group:
 2. An extended prefix of each set is looked up across the corpus. A document
    linked to another shares a known number of prefix shingles with it, so the
    many documents that share fewer with all others leave here.
-3. Near copies gather around centres (the smallest id among documents with a
-   common minimal hash), each confirmed by an exact comparison.
+3. Near copies gather around centres (one of the documents with a common minimal
+   hash) in a few rounds, each link confirmed by an exact comparison.
 4. The remaining links are found through a prefix index. Shingles are ordered
    rare first. A rare shingle is a key of its own; frequent ones are only
    indexed as pairs, for which the prefix is one shingle longer. Keys connect
@@ -42,6 +42,7 @@ FREQUENT_CENTRES = 16
 MOST_FREQUENT = 1 << 18
 # Independent minimal hashes through which near copies find their centre.
 GATHERING_KEYS = 4
+GATHERING_ROUNDS = 2
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -186,22 +187,33 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     items = scratch.store(docs.join(chosen, "doc_id", "left_semi"), "items")
 
     signatures = scratch.store(_signatures(items), "signatures")
-    gathered = scratch.store(_possible(_gathered(items), signatures), "gathered")
-    near = scratch.store(
-        _compared(gathered, items).where(_is_link()).select("a", "b", _distance()), "near"
-    )
-    centres = near.groupBy("a").agg(F.min(F.struct("b", "distance")).alias("to"))
+    near = None
+    for number in range(GATHERING_ROUNDS):
+        pairs = scratch.store(_possible(_gathered(items, number), signatures), "gathered")
+        linked = _compared(pairs, items).where(_is_link()).select(
+            "a", "b", _distance(), F.lit(number).alias("round")
+        )
+        linked = scratch.store(linked, "near")
+        near = linked if near is None else near.unionByName(linked)
+    centres = near.groupBy("a").agg(F.min(F.struct("round", "b", "distance")).alias("to"))
+    groups = connected_components(near.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch)
     stars = scratch.store(
-        chosen.join(centres, chosen.doc_id == centres.a, "left").select(
+        chosen.join(centres, chosen.doc_id == centres.a, "left")
+        .join(groups, chosen.doc_id == groups.node, "left")
+        .select(
             "doc_id",
+            F.coalesce("label", "doc_id").alias("group"),
             F.coalesce("to.b", "doc_id").alias("centre"),
             F.coalesce("to.distance", F.lit(0.0)).alias("radius"),
         ),
         "stars",
     )
     indexed = scratch.store(_indexed(items, stars), "indexed")
-    keys = indexed.join(stars, "doc_id").select(
-        F.explode("keys").alias("key"), "doc_id", "centre", "radius", "size"
+    placed = indexed.join(stars, "doc_id")
+    columns = ["doc_id", "centre", "group", "radius", "size"]
+    # Sets that meet in a pair of frequent shingles have no rare one in common.
+    keys = placed.select(F.explode("keys").alias("key"), *columns, F.col("size").alias("sharable")).unionByName(
+        placed.select(F.explode("pair_keys").alias("key"), *columns, F.col("frequent").alias("sharable"))
     )
     found = near.select(F.col("a").alias("u"), F.col("b").alias("v"))
 
@@ -346,9 +358,12 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return joined.mapInPandas(compare, f"{schema}, shared long, total long")
 
 
-def _gathered(items: DataFrame) -> DataFrame:
-    """Pairs of an item and the smallest item with the same minimal hash."""
-    turns = mixed(np.arange(1, GATHERING_KEYS + 1, dtype=np.uint64))
+def _gathered(items: DataFrame, number: int) -> DataFrame:
+    """Pairs of an item and one of those with the same minimal hash.
+
+    Round 0 chooses the smallest id, later ones another item each.
+    """
+    turns = mixed(np.arange(1, GATHERING_KEYS + 1, dtype=np.uint64) + np.uint64(number * GATHERING_KEYS))
 
     def minimal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
@@ -363,13 +378,14 @@ def _gathered(items: DataFrame) -> DataFrame:
     rows = items.mapInPandas(minimal, "a long, keys array<long>").select(
         "a", F.explode("keys").alias("key")
     )
-    lowest = rows.groupBy("key").agg(F.min("a").alias("b"))
-    pairs = rows.join(lowest, "key").where("a != b").select("a", "b").distinct()
+    turn = F.xxhash64(F.lit(number), "a") if number else F.col("a")
+    chosen = rows.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "a")).alias("to"))
+    pairs = rows.join(chosen, "key").select("a", F.col("to.a").alias("b")).where("a != b").distinct()
     return pairs.select("a", "b", F.lit(0.0).alias("reach_a"), F.lit(0.0).alias("reach_b"))
 
 
 def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
-    """Set size and index keys of every item: (doc_id, size, keys)."""
+    """Set size and index keys of every item, and how many of its shingles are frequent."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
@@ -395,20 +411,19 @@ def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
         for batch in slices(batches):
-            sets = [shingle_set(text, numbers) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "size": [len(shingles) for shingles in sets],
-                    "keys": [_keys_of(shingles, common.value) for shingles in sets],
-                }
-            )
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                shingles = shingle_set(text, numbers)
+                rows.append((doc_id, len(shingles), *_keys_of(shingles, common.value)))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "keys", "pair_keys", "frequent"])
 
-    return items.mapInPandas(keys, "doc_id long, size int, keys array<long>")
+    return items.mapInPandas(
+        keys, "doc_id long, size int, keys array<long>, pair_keys array<long>, frequent int"
+    )
 
 
-def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Single keys for the rare shingles of the prefix, pairs for frequent ones.
+def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys of the rare shingles of the prefix, keys of pairs of frequent ones, and their number.
 
     In an order with rare shingles first, two linked sets have their first
     common shingle in the prefix of length ``n - least_shared(n) + 1``. If it is
@@ -417,28 +432,39 @@ def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     is_frequent = np.isin(shingles, frequent, assume_unique=True)
     rare, common = shingles[~is_frequent], shingles[is_frequent]
     prefix = len(shingles) - _least_shared(len(shingles)) + 1
-    keys = rare[:prefix]
+    pairs = np.empty(0, np.uint64)
     if len(rare) < prefix:
-        common = common[: prefix + 1 - len(rare)]
-        one, two = np.triu_indices(len(common), 1)
-        keys = np.concatenate([keys, mixed(common[one] + mixed(common[two]))])
-    return keys.view(np.int64)
+        first = common[: prefix + 1 - len(rare)]
+        one, two = np.triu_indices(len(first), 1)
+        pairs = mixed(first[one] + mixed(first[two]))
+    return rare[:prefix].view(np.int64), pairs.view(np.int64), len(common)
 
 
 def _centre_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs of centres with a key in common and how far their members reach."""
-    groups = keys.groupBy("key", "centre").agg(
-        F.max("radius").alias("reach"), F.min("size").alias("least"), F.max("size").alias("most")
+    """Pairs of centres with a key in common and how far their members reach.
+
+    Items already connected need no comparison, so centres meet only for members
+    of different groups.
+    """
+    groups = keys.groupBy("key", "group", "centre").agg(
+        F.max("radius").alias("reach"),
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.max("sharable").alias("sharable"),
     )
-    one = groups.select("key", *(F.col(c).alias(f"{c}_a") for c in ("centre", "reach", "least", "most")))
-    two = groups.select("key", *(F.col(c).alias(f"{c}_b") for c in ("centre", "reach", "least", "most")))
+    columns = ("centre", "group", "reach", "least", "most", "sharable")
+    one = groups.select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
+    two = groups.select("key", *(F.col(c).alias(f"{c}_b") for c in columns))
     # A set shares no more than its size, so linked sets are of similar size.
     similar = (F.col("most_a") * LINK_WHOLE >= F.col("least_b") * LINK_PARTS) & (
         F.col("most_b") * LINK_WHOLE >= F.col("least_a") * LINK_PARTS
     )
+    # What they can share at all must be enough for a link.
+    shared = F.least("sharable_a", "sharable_b")
+    enough = shared * (LINK_WHOLE + LINK_PARTS) >= (F.col("least_a") + F.col("least_b")) * LINK_PARTS
     return (
         one.join(two, "key")
-        .where((F.col("centre_a") < F.col("centre_b")) & similar)
+        .where((F.col("centre_a") < F.col("centre_b")) & (F.col("group_a") != F.col("group_b")) & similar & enough)
         .groupBy(F.col("centre_a").alias("a"), F.col("centre_b").alias("b"))
         .agg(F.max("reach_a").alias("reach_a"), F.max("reach_b").alias("reach_b"))
     )
