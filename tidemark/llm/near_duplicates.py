@@ -471,16 +471,36 @@ def _centre_pairs(keys: DataFrame) -> DataFrame:
 
 
 def _member_pairs(undecided: DataFrame, keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of members of undecided centres that share a key and may still link."""
-    group = labels.select(F.col("node").alias("doc_id"), "label")
-    members = keys.join(group, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    one = members.select(*(F.col(c).alias(f"{c}_a") for c in members.columns))
-    two = members.select(*(F.col(c).alias(f"{c}_b") for c in members.columns))
+    """Pairs of members of undecided centres that share a key and may still link.
+
+    Members are connected to their centre, so centres with one label have none to
+    compare. The others first meet key by key, and only members with such a key follow.
+    """
+    for side in "ab":
+        label = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
+        undecided = undecided.join(label, side, "left")
+    apart = undecided.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
+    centres = apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    members = keys.join(centres, "centre", "left_semi").select("key", "centre", "doc_id", "radius")
+    held = members.groupBy("key", "centre").agg(F.max("radius").alias("reach"))
+
+    def sided(rows: DataFrame, side: str) -> DataFrame:
+        own = {"centre": side}
+        return rows.select("key", *(F.col(c).alias(own.get(c, f"{c}_{side}")) for c in rows.columns if c != "key"))
+
+    def within(one: str, two: str) -> F.Column:
+        return F.col("distance") - F.col(one) - F.col(two) <= FARTHEST + 1e-9
+
     return (
-        undecided.join(one, F.col("a") == F.col("centre_a"))
-        .join(two, (F.col("b") == F.col("centre_b")) & (F.col("key_a") == F.col("key_b")))
-        .where("label_a != label_b")
-        .where(F.col("distance") - F.col("radius_a") - F.col("radius_b") <= FARTHEST + 1e-9)
+        sided(held, "a")
+        .join(sided(held, "b"), "key")
+        .where("a < b")
+        .join(apart.select("a", "b", "distance"), ["a", "b"])
+        .where(within("reach_a", "reach_b"))
+        .join(sided(members, "a"), ["key", "a"])
+        .where(within("radius_a", "reach_b"))
+        .join(sided(members, "b"), ["key", "b"])
+        .where(within("radius_a", "radius_b"))
         .select(
             F.col("doc_id_a").alias("a"),
             F.col("doc_id_b").alias("b"),
