@@ -9,9 +9,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_AS_OF, DEFAULT_SNAPSHOT_TIME, as_date, as_datetime
+from tidemark.config import DEFAULT_AS_OF, DEFAULT_SNAPSHOT_TIME, as_date, as_datetime, fresh_location
 from tidemark.functions.dates import parse_yyyymmdd, shard_of, ts_literal, utc_date
 from tidemark.functions.params import param_slot, repeated_param_keys
+from tidemark.sinks.scratch import stored
 from tidemark.sources.exports import read_daily, read_raw_exports
 from tidemark.sources.schemas import EVENT_KEY, EXPORT_SCHEMA
 
@@ -174,15 +175,13 @@ def repeated_param_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_repeated_params(raw: DataFrame, location: str) -> int:
+def quarantine_repeated_params(raw: DataFrame, location: str) -> DataFrame:
     """Write export rows that repeat a parameter key, whole, to a new quarantine folder.
 
-    Returns the number of rows set aside. The folder must not exist, so a rerun
-    never doubles the rows of an earlier run.
+    Returns the rows set aside. The folder must not exist, so a rerun never
+    doubles the rows of an earlier run.
     """
-    affected = raw.where(F.size(repeated_param_keys()) > 0)
-    affected.write.mode("error").partitionBy("export").parquet(location)
-    return raw.sparkSession.read.parquet(location).count()
+    return stored(raw.where(F.size(repeated_param_keys()) > 0), location)
 
 
 # Validation rules: name -> failing condition.
@@ -209,21 +208,24 @@ def with_failures(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", reasons)
 
 
-def validate_rows(raw: DataFrame) -> DataFrame:
+def failures_by_rule(failing: DataFrame) -> DataFrame:
     """Failing rows per export, shard and rule (a row counts under each rule it fails)."""
-    checked = with_failures(raw)
     return (
-        checked.select("export", "shard", F.explode("reasons").alias("reason"))
+        failing.select("export", "shard", F.explode("reasons").alias("reason"))
         .groupBy("export", "shard", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
-def split_valid(raw: DataFrame, quarantine_location: str) -> DataFrame:
-    """Write failing rows with their reasons to a quarantine folder; return the valid rows."""
+def split_valid(raw: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that fail no rule, and those that fail any with their ``reasons``.
+
+    Failing rows are written whole to ``location``, a new folder; valid rows are
+    passed on without a copy.
+    """
     checked = with_failures(raw)
-    checked.where(F.size("reasons") > 0).write.mode("append").parquet(quarantine_location)
-    return checked.where(F.size("reasons") == 0).drop("reasons")
+    failing = stored(checked.where(F.size("reasons") > 0), location)
+    return checked.where(F.size("reasons") == 0).drop("reasons"), failing
 
 
 def export_freshness(raw: DataFrame, now: dt.datetime) -> DataFrame:
@@ -299,12 +301,17 @@ def param_key_report(spark: SparkSession, root: str) -> DataFrame:
     return param_key_profile(read_raw_exports(spark, root))
 
 
-def repeated_param_report(spark: SparkSession, root: str) -> DataFrame:
-    return repeated_param_rows(read_raw_exports(spark, root))
+def repeated_param_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Set rows with repeated parameter keys aside in ``quarantine`` and list the keys."""
+    location = quarantine or fresh_location(spark, "repeated-params")
+    return repeated_param_rows(quarantine_repeated_params(read_raw_exports(spark, root), location))
 
 
-def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return validate_rows(read_raw_exports(spark, root))
+def validation_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Set invalid rows aside in ``quarantine`` and count them by rule."""
+    location = quarantine or fresh_location(spark, "invalid-rows")
+    _, failing = split_valid(read_raw_exports(spark, root), location)
+    return failures_by_rule(failing)
 
 
 def freshness_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:

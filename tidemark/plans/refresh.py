@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import observed, DEFAULT_AS_OF, as_date, as_datetime
+from tidemark.functions.params import repeated_param_keys
 from tidemark.operators.dedup import dedup_events
 from tidemark.operators.flatten import flatten_exports, keep_window
 from tidemark.operators.sessions import session_facts
@@ -90,6 +91,19 @@ def mart_events(
     return build_events(spark, root, columns, start, end, seen_by, stable_ties=False)
 
 
+class RepeatedParameters(ValueError):
+    """Raised by a strict refresh when a row repeats a parameter key."""
+
+
+def _require_single_keys(
+    spark: SparkSession, root: str, start: dt.date | None, end: dt.date, seen_by: dt.datetime | None
+) -> None:
+    """Raise if any export row of the window has more than one value for a parameter key."""
+    for export in read_exports(spark, root, start, end, seen_by):
+        if not export.where(F.size(repeated_param_keys()) > 0).isEmpty():
+            raise RepeatedParameters(f"rows of [{start}, {end}] repeat a parameter key; nothing was written")
+
+
 def _refresh(
     spark: SparkSession,
     root: str,
@@ -117,8 +131,15 @@ def refresh_mart(
     as_of: dt.date = DEFAULT_AS_OF,
     lookback_days: int = 3,
     seen_by: dt.datetime | None = None,
+    strict: bool = False,
 ) -> WriteReport:
-    """Replace dates ``[D-L, D]`` of the stored 24-column mart from both exports."""
+    """Replace dates ``[D-L, D]`` of the stored 24-column mart from both exports.
+
+    A parameter lookup takes the first value of a repeated key. ``strict`` raises
+    :class:`RepeatedParameters` instead, before anything is written.
+    """
+    if strict:
+        _require_single_keys(spark, root, *window_bounds(as_of, lookback_days), seen_by)
     return _refresh(spark, root, table, MART_COLUMNS, as_of, lookback_days, seen_by)
 
 
