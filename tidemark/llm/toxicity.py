@@ -26,6 +26,9 @@ TOXIC_WORDS = 2_000
 # A toxic word is this many times as common in toxic texts as in others. It occurs
 # in three of them or more; chance alone asks for more as their number grows.
 TIMES_AS_COMMON = 8
+# Smallest share of toxic texts that hold a toxic word. Copies make the words of a
+# single text look telling, so training keeps the share that predicts best.
+LEAST_SHARES = (0.0, 0.01, 0.05)
 SAVED_SHARE = 0.45
 REPEATS = 4
 REJECT_AT = 0.3
@@ -112,22 +115,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
     words = _word_counts(texts.select("text", "toxic", half))
 
-    folds = [_dictionaries(words, [1 - fold]) for fold in (0, 1)]
+    folds = [[_dictionaries(words, [1 - fold], share) for fold in (0, 1)] for share in LEAST_SHARES]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = [fold.counter() for fold in folds]
+        counters = [[fold.counter() for fold in pair] for pair in folds]
         for batch in batches:
-            rows = [counters[fold](text) for fold, text in zip(batch["half"], batch["text"])]
-            counts = pd.DataFrame(rows, columns=["found", "words"])
-            yield counts.assign(toxic=batch["toxic"].array)
+            for share, pair in zip(LEAST_SHARES, counters):
+                rows = [pair[fold](text) for fold, text in zip(batch["half"], batch["text"])]
+                counts = pd.DataFrame(rows, columns=["found", "words"])
+                yield counts.assign(toxic=batch["toxic"].array, share=share)
 
     counts = (
         texts.select("text", "toxic", half)
-        .mapInPandas(count, "found long, words long, toxic int")
+        .mapInPandas(count, "found long, words long, toxic int, share double")
         .toPandas()
     )
-    weights = _fitted(counts[["found", "words"]].to_numpy(), counts["toxic"].to_numpy())
-    return ToxicityModel(_dictionaries(words, [0, 1]), weights)
+    fits = []
+    for share in LEAST_SHARES:
+        rows = counts[counts["share"] == share]
+        found, toxic = rows[["found", "words"]].to_numpy(), rows["toxic"].to_numpy()
+        weights = _fitted(found, toxic)
+        fits.append((_loss(_features(found), toxic, np.array(weights)), share, weights))
+    _, share, weights = min(fits)
+    return ToxicityModel(_dictionaries(words, [0, 1], share), weights)
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +213,7 @@ def _word_counts(texts: DataFrame) -> pd.DataFrame:
     return most_common.union(telling).distinct().toPandas()
 
 
-def _dictionaries(words: pd.DataFrame, halves: list[int]) -> Dictionaries:
+def _dictionaries(words: pd.DataFrame, halves: list[int], least_share: float) -> Dictionaries:
     toxic = sum(words[f"texts_{half}_1"] for half in halves)
     ordinary = sum(words[f"texts_{half}_0"] for half in halves)
     names = words["word"].map(bytes)
@@ -211,7 +221,7 @@ def _dictionaries(words: pd.DataFrame, halves: list[int]) -> Dictionaries:
     n_toxic, n_ordinary = int(toxic[total].sum()), int(ordinary[total].sum())
     telling = (
         ~total
-        & (toxic >= max(3, n_toxic**0.5 / 5))
+        & (toxic >= max(3, n_toxic**0.5 / 5, n_toxic * least_share))
         & (toxic * n_ordinary >= TIMES_AS_COMMON * (ordinary + 0.5) * n_toxic)
     )
 
@@ -233,6 +243,11 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
+def _loss(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """Negative log-likelihood of the labels."""
+    return float(np.logaddexp(0, np.where(toxic == 1, -1, 1) * (features @ weights)).sum())
+
+
 def _fitted(counts: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Weights of a logistic regression with a light penalty, by Newton's method."""
     weights = np.zeros(4)
@@ -243,8 +258,7 @@ def _fitted(counts: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     penalty = np.diag([0.01, 0.1, 0.1, 0.1])
 
     def loss(weights: np.ndarray) -> float:
-        signed = np.where(toxic == 1, -1, 1) * (features @ weights)
-        return float(np.logaddexp(0, signed).sum() + weights @ penalty @ weights / 2)
+        return _loss(features, toxic, weights) + float(weights @ penalty @ weights / 2)
 
     for _ in range(50):
         chance = _logistic(features @ weights)
