@@ -28,7 +28,7 @@ TOXIC_WORDS = 2_000
 TIMES_AS_COMMON = 8
 # Smallest share of toxic texts that hold a toxic word. Copies make the words of a
 # single text look telling, so training keeps the share that predicts best.
-LEAST_SHARES = (0.0, 0.01, 0.05)
+LEAST_SHARES = (0.0, 0.01, 0.015, 0.02, 0.03, 0.05)
 SAVED_SHARE = 0.45
 REPEATS = 4
 REJECT_AT = 0.3
