@@ -58,6 +58,22 @@ def test_text_rules(spark):
     assert pt.page_text(df.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize(
+    "script",
+    [
+        "for(var i=0;i<n;i++){f(i)}",
+        "if(a<b)s='it\\'s'",
+        "x<y // don't",
+        "s='<!--'",
+        "s='</scripts><p title=\"'",
+    ],
+)
+def test_only_its_closing_tag_ends_a_script(script):
+    # Invented scripts whose code looks like the start of a tag, a quoted value or a comment.
+    page = f"<script>{script}</SCRIPT ><article><p>{WORDS}</p><script>{script}</script><p>{WORDS}</p></article>"
+    assert pt._model({}).extract(page) == f"{WORDS}{WORDS}".strip()
+
+
 def test_every_sample_article_is_whole(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for row in pt.page_text_report(spark, sf001).collect():

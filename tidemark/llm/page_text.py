@@ -29,6 +29,8 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 RAW_TEXT = {"script", "style", "textarea", "title", "template", "noscript", "iframe", "svg", "select", "math"}
+# Nothing but its own closing tag ends an element of this kind; one cut off by the end of the page counts.
+RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I | re.A) for tag in RAW_TEXT}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # These run on in the text around them; all other elements are blocks.
 INLINE = set(
@@ -76,15 +78,9 @@ class Element:
 def parse(page: str) -> list[Element]:
     """The elements of a page, parents before children; unclosed ones end with their parent."""
     elements = [Element("", "", -1)]
-    path, at, skip = [0], 0, None
-    for token in TOKEN.finditer(page):
+    path, at = [0], 0
+    while token := TOKEN.search(page, at):
         closing, tag = token.group(1), (token.group(2) or "").lower()
-        if skip is not None:
-            if not (closing and tag == skip):
-                continue
-            skip, at = None, token.end()
-            path.pop()
-            continue
         if token.start() > at:
             elements[path[-1]].parts.append(page[at : token.start()])
         at = token.end()
@@ -105,11 +101,14 @@ def parse(page: str) -> list[Element]:
         names = " ".join(name.strip("\"'") for name in NAMES.findall(token.group(3))).lower()
         elements[path[-1]].parts.append(len(elements))
         elements.append(Element(tag, names, path[-1]))
-        if tag not in VOID and not token.group(3).endswith("/"):
+        if tag in VOID or token.group(3).endswith("/"):
+            continue
+        if tag in RAW_TEXT:
+            end = RAW_TEXT_END[tag].search(page, at)
+            at = end.end() if end else len(page)
+        else:
             path.append(len(elements) - 1)
-            if tag in RAW_TEXT:
-                skip = tag
-    if skip is None and at < len(page):
+    if at < len(page):
         elements[path[-1]].parts.append(page[at:])
     for element in reversed(elements):
         element.letters += sum(len(part) for part in element.parts if isinstance(part, str))
