@@ -74,6 +74,15 @@ def test_only_its_closing_tag_ends_a_script(script):
     assert pt._model({}).extract(page) == f"{WORDS}{WORDS}".strip()
 
 
+def test_formulas_stay_and_unclosed_elements_end_with_their_parent():
+    model = pt._model({})
+    formula = f"<article><p>{WORDS}So <math><mi>x</mi></math> grows.</p></article>"
+    assert model.extract(formula) == f"{WORDS}So x grows."
+    for tag in ("svg", "select", "noscript", "template", "iframe"):
+        page = f"<div><{tag}><b>no</div><article><p>{WORDS}<{tag}><p>no</p>no</{tag}>{WORDS}</p></article>"
+        assert model.extract(page) == f"{WORDS}{WORDS}".strip()
+
+
 def test_every_sample_article_is_whole(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for row in pt.page_text_report(spark, sf001).collect():

@@ -28,13 +28,15 @@ TRAINING_PAGES = 2_000
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
-RAW_TEXT = {"script", "style", "textarea", "title", "template", "noscript", "iframe", "svg", "select", "math"}
+RAW_TEXT = {"script", "style", "textarea", "title"}
+# Text inside these is never shown as part of the page's text.
+DROPPED = {*RAW_TEXT, "template", "noscript", "iframe", "svg", "select"}
 # Nothing but its own closing tag ends an element of this kind; one cut off by the end of the page counts.
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I | re.A) for tag in RAW_TEXT}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # These run on in the text around them; all other elements are blocks.
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 # An element of the first kind ends where one of the listed elements starts.
@@ -60,7 +62,7 @@ AROUND = re.compile(
     r"share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|tags?|toolbar|widget)(?:[^a-z]|$)"
 )
 ARTICLE = re.compile(r"(?:^|[^a-z])(?:article\w*|content|entry|main|post|story|text)(?:[^a-z]|$)")
-NEVER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", *RAW_TEXT}
+NEVER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", *DROPPED}
 
 
 @dataclass
@@ -76,40 +78,48 @@ class Element:
 
 
 def parse(page: str) -> list[Element]:
-    """The elements of a page, parents before children; unclosed ones end with their parent."""
+    """The elements of a page, parents before children; unclosed ones end with their parent.
+
+    Dropped elements are listed without what they hold.
+    """
     elements = [Element("", "", -1)]
-    path, at = [0], 0
+    # Open elements: tag and number. Those inside a dropped element have its number.
+    path, at = [("", 0)], 0
     while token := TOKEN.search(page, at):
         closing, tag = token.group(1), (token.group(2) or "").lower()
-        if token.start() > at:
-            elements[path[-1]].parts.append(page[at : token.start()])
+        within = path[-1][1]
+        if token.start() > at and elements[within].tag not in DROPPED:
+            elements[within].parts.append(page[at : token.start()])
         at = token.end()
         if not tag:
             continue
         if closing:
             for depth in range(len(path) - 1, 0, -1):
-                if elements[path[depth]].tag == tag:
+                if path[depth][0] == tag:
                     del path[depth:]
                     break
             continue
         # Styling left open inside a block ends with the block.
         depth = len(path) - 1
-        while depth > 0 and elements[path[depth]].tag in INLINE:
+        while depth > 0 and path[depth][0] in INLINE:
             depth -= 1
-        if tag in ENDS_AT.get(elements[path[depth]].tag, ()):
+        if tag in ENDS_AT.get(path[depth][0], ()):
             del path[depth:]
-        names = " ".join(name.strip("\"'") for name in NAMES.findall(token.group(3))).lower()
-        elements[path[-1]].parts.append(len(elements))
-        elements.append(Element(tag, names, path[-1]))
+        number = path[-1][1]
+        if elements[number].tag not in DROPPED:
+            names = " ".join(name.strip("\"'") for name in NAMES.findall(token.group(3))).lower()
+            elements[number].parts.append(len(elements))
+            elements.append(Element(tag, names, number))
+            number = len(elements) - 1
         if tag in VOID or token.group(3).endswith("/"):
             continue
         if tag in RAW_TEXT:
             end = RAW_TEXT_END[tag].search(page, at)
             at = end.end() if end else len(page)
         else:
-            path.append(len(elements) - 1)
-    if at < len(page):
-        elements[path[-1]].parts.append(page[at:])
+            path.append((tag, number))
+    if at < len(page) and elements[path[-1][1]].tag not in DROPPED:
+        elements[path[-1][1]].parts.append(page[at:])
     for element in reversed(elements):
         element.letters += sum(len(part) for part in element.parts if isinstance(part, str))
         if element.tag == "a":
@@ -198,7 +208,7 @@ class PageModel:
             else:
                 if elements[part].tag not in INLINE:
                     out.append(" ")
-                if elements[part].tag not in RAW_TEXT:
+                if elements[part].tag not in DROPPED:
                     stack.append((part, iter(elements[part].parts)))
         return " ".join("".join(out).split())
 
