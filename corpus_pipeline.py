@@ -25,9 +25,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    later = near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each near-duplicate group, the one with the smallest id.
+
+    Rows without an id, and those whose id also stands for another text, only
+    stay when their group has no other row.
+    """
+    numbered = _numbered(spark, docs)
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "text"))
+    later = groups.where("doc_id > component_id").select(F.col("doc_id").alias("number"))
+    # What is left under one number are repeats of one row.
+    return numbered.join(later, "number", "left_anti").dropDuplicates(["number"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +69,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add a ``number`` that rows share only if both id and text are equal.
+
+    It is the id where that names one text. Other rows get a hash of id and
+    text, above 2^62 so that usual ids come first.
+    """
+    text = F.xxhash64("text")
+    reused = (
+        docs.where("doc_id is not null").groupBy("doc_id")
+        .agg(F.min(text).alias("least"), F.max(text).alias("most"))
+        .where("least != most").select("doc_id", F.lit(True).alias("reused"))
+    )
+    reused = stored(reused, fresh_location(spark, "reused-ids"))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    number = F.when(F.col("doc_id").isNull() | F.col("reused"), hashed).otherwise(F.col("doc_id").cast("long"))
+    return docs.join(reused, "doc_id", "left").withColumn("number", number).drop("reused")
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """Bring the number of characters in line with the text."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
