@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tidemark.llm.importance_sampling import importance, resampled_report, with_largest
+from tidemark.llm.importance_sampling import bucket_count, importance, resampled_report, with_largest
 
 
 def test_texts_like_the_good_ones_weigh_more(spark):
@@ -20,6 +21,12 @@ def test_texts_like_the_good_ones_weigh_more(spark):
     assert importance(docs.limit(0), good).collect() == []
 
 
+def test_buckets_follow_the_size_of_the_corpus(spark):
+    texts = lambda n: spark.range(n).select(F.repeat(F.lit("a"), 1 << 20).alias("text"))
+    assert bucket_count(texts(0)) == bucket_count(texts(100)) == 10_000
+    assert bucket_count(texts(400)) == 400 * 64
+
+
 def test_marks_exactly_the_largest(spark):
     values = np.random.default_rng(0).normal(size=5000).tolist()
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "value double")

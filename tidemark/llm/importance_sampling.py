@@ -1,7 +1,8 @@
 """Documents resampled to look like good ones, by hashed n-gram importance weights.
 
 Two generative models count hashed words and word pairs: one over labelled good
-texts, one over all texts. The ratio of the two likelihoods is a document's
+texts, one over all texts. Their number of buckets follows the size of the corpus,
+so that no more word pairs share one in a larger corpus. The ratio of the two likelihoods is a document's
 importance. Adding Gumbel noise and keeping the largest values draws documents
 without replacement, in proportion to their importance.
 """
@@ -19,9 +20,9 @@ from tidemark.config import fresh_location
 from tidemark.llm.words import WordNumbers, runs_of, slices
 from tidemark.sinks.scratch import stored
 
-BUCKETS = 10_000
-# Labelled good rows the target model counts, those with the smallest hash of their id.
-TARGET_ROWS = 20_000
+LEAST_BUCKETS = 10_000
+# Text bytes for each bucket of the models.
+BUCKET_BYTES = 16 << 10
 SAMPLED_SHARE = 0.5
 BINS = 4_096
 
@@ -32,22 +33,20 @@ def importance(docs: DataFrame, good: DataFrame, seed: int = 0) -> DataFrame:
     Returns doc_id, log_weight (0 for texts without words) and draw, the weight
     plus Gumbel noise that depends on doc_id and seed only (on the text where there
     is no doc_id). Without good texts every weight leans on smoothing alone.
+    Both models have one bucket for every 16 KB of text in ``docs``, at least 10,000.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    sample = (
-        good.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS)
-    )
-    target = _counts(texts.join(F.broadcast(sample), "doc_id", "left_semi"))
-    raw = _counts(texts)
-    ratio = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    buckets = bucket_count(texts)
+    target = _counts(texts.join(good.select("doc_id"), "doc_id", "left_semi"), buckets)
+    raw = _counts(texts, buckets)
+    ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
     shared = spark.sparkContext.broadcast(ratio)
 
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         numbers = WordNumbers()
         for batch in batches:
-            yield pd.Series([float(shared.value[_grams(text, numbers)].sum()) for text in batch], dtype=float)
+            yield pd.Series([float(shared.value[_grams(text, numbers, buckets)].sum()) for text in batch], dtype=float)
 
     noise = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
@@ -58,6 +57,12 @@ def importance(docs: DataFrame, good: DataFrame, seed: int = 0) -> DataFrame:
     ).select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("draw"))
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Buckets for a corpus: one for every BUCKET_BYTES of text, at least LEAST_BUCKETS."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+
+
 def with_largest(rows: DataFrame, column: str, count: int) -> DataFrame:
     """Mark the ``count`` rows with the largest finite values in a column ``sampled``.
 
@@ -98,24 +103,25 @@ def resampled_report(spark: SparkSession, root: str) -> DataFrame:
     return with_largest(drawn, "draw", int(drawn.count() * SAMPLED_SHARE))
 
 
-def _grams(text: str | None, numbers: WordNumbers) -> np.ndarray:
+def _grams(text: str | None, numbers: WordNumbers, buckets: int) -> np.ndarray:
     """Buckets of the words and word pairs of a text."""
     words = numbers.of([] if text is None else text.encode().lower().split())
-    return (np.concatenate([words, runs_of(words, 2)]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([words, runs_of(words, 2)]) % np.uint64(buckets)).astype(np.int64)
 
 
-def _counts(texts: DataFrame) -> np.ndarray:
+def _counts(texts: DataFrame, buckets: int) -> np.ndarray:
     """How often each bucket occurs in all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, total = WordNumbers(), np.zeros(BUCKETS, np.int64)
+        numbers, total = WordNumbers(), np.zeros(buckets, np.int64)
         for batch in slices(batches):
             for text in batch["text"]:
-                total += np.bincount(_grams(text, numbers), minlength=BUCKETS)
-        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "n": total})
-
-    rows = texts.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect()
-    total = np.zeros(BUCKETS)
-    for bucket, n in rows:
-        total[bucket] = n
+                np.add.at(total, _grams(text, numbers, buckets), 1)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+
+    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = found.toArrow()
+    total = np.zeros(buckets)
+    total[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return total
