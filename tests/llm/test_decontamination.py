@@ -79,6 +79,24 @@ def test_same_hits_as_a_direct_scan(spark, tmp_path, monkeypatch, block_bytes):
     assert result(spark, write(spark, tmp_path / "t", docs, tests)) == brute_force(docs, tests)
 
 
+def test_repeated_items_do_not_fill_a_block(spark, monkeypatch):
+    # Invented benchmark in which one item makes up a third of the rows.
+    monkeypatch.setattr(dc, "BLOCK_BYTES", 2000)
+    sizes, build = [], dc._Phrases.__init__
+
+    def measured(self, rows):
+        sizes.append(sum(len(text) for _, text in rows))
+        build(self, rows)
+
+    monkeypatch.setattr(dc._Phrases, "__init__", measured)
+    phrase = lambda n: " ".join(f"w{n}x{i}" for i in range(13))
+    tests = [(n, phrase(n)) for n in range(100)] + [(7, phrase(7))] * 50
+    docs = spark.createDataFrame([(1, phrase(7)), (2, phrase(100))], "doc_id long, text string")
+    rows = dc.benchmark_overlap(docs, spark.createDataFrame(tests, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.items) for r in rows} == {1: (13, ["7"]), 2: (0, [])}
+    assert sum(sizes) == sum(len(phrase(n)) for n in range(100))
+
+
 def test_whole_sample_table(spark, sf001):
     read = lambda name, key: [
         tuple(r) for r in spark.read.parquet(f"{sf001}/{name}.parquet").select(key, "text").collect()

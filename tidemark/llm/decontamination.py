@@ -81,7 +81,8 @@ def benchmark_overlap(
     count, but the item is not named. One row per input row.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
+    # Repeated rows would all fall into one block and add no phrase.
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_BYTES) + 1
     kept = [c for c in columns or docs.columns if c not in OWN_COLUMNS]
