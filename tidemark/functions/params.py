@@ -39,6 +39,14 @@ def param_slot(element: Column) -> Column:
     )
 
 
+def repeats_any(keys: list[str], params: str = PARAMS) -> Column:
+    """Whether the list holds one of ``keys`` more than once, whatever the values."""
+    repeated = F.lit(False)
+    for key in keys:
+        repeated = repeated | (F.size(F.filter(F.col(params), lambda p: p["key"] == F.lit(key))) > 1)
+    return F.coalesce(repeated, F.lit(False))
+
+
 def repeated_param_keys(params: str = PARAMS) -> Column:
     """Distinct non-NULL keys that occur more than once in the list."""
     keys = F.filter(F.transform(F.col(params), lambda p: p["key"]), lambda k: k.isNotNull())

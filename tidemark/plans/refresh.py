@@ -19,7 +19,7 @@ import dataclasses
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import observed, DEFAULT_AS_OF, as_date, as_datetime
@@ -58,16 +58,20 @@ def build_events(
     observation: Observation | None = None,
     stable_ties: bool = True,
     include_intraday: bool = True,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Flat, deduplicated events dated in ``[start, end]`` from shards in the same range.
 
     Daily rows are dated by their own event_date, intraday rows by their shard;
     rows without a usable date or dated outside the window are left out and
     counted in ``observation``. One row per event key survives: daily before
-    intraday, then the later load.
+    intraday, then the later load. Export rows that don't meet ``keep`` are as if
+    they weren't there.
     """
     seen = as_datetime(seen_by) if seen_by is not None else None
     daily, intraday = read_exports(spark, root, start, end, seen)
+    if keep is not None:
+        daily, intraday = daily.where(keep), intraday.where(keep)
     needed = list(dict.fromkeys(["event_date", *EVENT_KEY, *columns]))
     flat = flatten_exports(daily, intraday if include_intraday else None, needed)
     flat = keep_window(flat, start, end, observation)

@@ -99,6 +99,15 @@ class PartitionedTable:
         parts = self.partitions()
         return parts[-1] if parts else None
 
+    def notes(self) -> dict[str, str]:
+        """Properties kept with the table in the catalog."""
+        return {row[0]: row[1] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
+    def note(self, **properties: str) -> None:
+        """Keep or replace properties of the table."""
+        written = ", ".join(f"'{name}' = '{value}'" for name, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({written})")
+
     # -- reads -------------------------------------------------------------
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """The stored rows, optionally only dates in ``[start, end]`` (pruned by partition).

@@ -179,7 +179,10 @@ SESSION_COLUMNS = SESSION_KEY + [
     "is_active_session",
 ]
 
-# Types of the flat event columns and the session measures.
+VALUE_COLUMNS = ["user_pseudo_id", "event_date", "purchases", "revenue", "cumulative_revenue"]
+FUNNEL_COLUMNS = ["event_date", "step_number", "event_name", "sessions"]
+
+# Types of the flat event columns and the measures of the stored models.
 COLUMN_TYPES: dict[str, T.DataType] = {
     "event_date": T.DateType(),
     "user_pseudo_id": T.StringType(),
@@ -217,8 +220,17 @@ COLUMN_TYPES: dict[str, T.DataType] = {
     "session_start_timestamp": T.LongType(),
     "session_end_timestamp": T.LongType(),
     "is_active_session": T.BooleanType(),
+    "revenue": T.DoubleType(),
+    "cumulative_revenue": T.DoubleType(),
+    "step_number": T.IntegerType(),
+    "sessions": T.LongType(),
 }
 
+# Export rows set aside whole, filed by the date of their shard.
+QUARANTINE_SCHEMA = T.StructType(
+    [*EXPORT_SCHEMA.fields, T.StructField("export", T.StringType()), T.StructField("shard_date", T.DateType())]
+)
+
 
 def struct_of(columns: list[str]) -> T.StructType:
     """StructType for a list of known flat column names."""
