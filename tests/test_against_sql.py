@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tidemark.plans import audience, checks, exports_audit, job_log, marts, refresh, traffic
+from tidemark.plans import audience, checks, exports_audit, job_log, marts, paths, refresh, traffic
 
 CASES = {
     "full_rebuild": (marts.rebuilt_mart, refresh.FULL_REBUILD_SQL),
@@ -41,6 +41,8 @@ CASES.update(
         "session_rollup": (traffic.session_rollup_report, traffic.SESSION_ROLLUP_SQL),
         "duplicate_transactions": (traffic.duplicate_transactions_report, traffic.DUPLICATE_TRANSACTIONS_SQL),
         "visitor_summary": (audience.visitor_summary_report, audience.VISITOR_SUMMARY_SQL),
+        "conversion_paths": (paths.conversion_paths_report, paths.CONVERSION_PATHS_SQL),
+        "cost_overruns": (job_log.cost_overruns_report, job_log.COST_OVERRUNS_SQL),
         "new_vs_returning": (audience.new_vs_returning_report, audience.NEW_VS_RETURNING_SQL),
     }
 )

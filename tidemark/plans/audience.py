@@ -326,9 +326,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week")
 
 
-def lifetime_value(events: DataFrame) -> DataFrame:
-    """Per visitor and purchase date: purchases, revenue and running lifetime revenue."""
-    daily = (
+def daily_value(events: DataFrame) -> DataFrame:
+    """Purchases and revenue per visitor and date having purchases."""
+    return (
         events.where(_purchase() & F.col("user_pseudo_id").isNotNull())
         .groupBy("user_pseudo_id", "event_date")
         .agg(
@@ -336,10 +336,17 @@ def lifetime_value(events: DataFrame) -> DataFrame:
             F.coalesce(F.sum(_rev()), F.lit(0.0)).alias("revenue"),
         )
     )
-    running = Window.partitionBy("user_pseudo_id").orderBy("event_date").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return daily.withColumn("cumulative_revenue", F.sum("revenue").over(running))
+
+
+def running_revenue() -> F.Column:
+    """A visitor's revenue up to and including each of its dates."""
+    dates = Window.partitionBy("user_pseudo_id").orderBy("event_date")
+    return F.sum("revenue").over(dates.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def lifetime_value(events: DataFrame) -> DataFrame:
+    """Per visitor and purchase date: purchases, revenue and running lifetime revenue."""
+    return daily_value(events).withColumn("cumulative_revenue", running_revenue())
 
 
 def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -357,12 +364,12 @@ def first_touch_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 
 def last_non_direct_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
     cols = ["event_date", "user_pseudo_id", "event_timestamp", "event_name", "session_source", "session_medium", "ecommerce"]
-    return last_non_direct(events_for(spark, root, cols, as_of, mart))
+    return last_non_direct(events_for(spark, root, cols, as_of, mart, reused=True))
 
 
 def registration_attribution_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
     cols = ["user_pseudo_id", "ga_session_id", "user_id", "event_timestamp", "event_name", "session_source", "session_medium"]
-    return registration_attribution(events_for(spark, root, cols, as_of, mart))
+    return registration_attribution(events_for(spark, root, cols, as_of, mart, reused=True))
 
 
 def identity_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
@@ -370,7 +377,7 @@ def identity_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 
 
 def rolling_active_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
-    return rolling_active(events_for(spark, root, ["event_date", "user_pseudo_id", "is_active_user"], as_of, mart))
+    return rolling_active(events_for(spark, root, ["event_date", "user_pseudo_id", "is_active_user"], as_of, mart, reused=True))
 
 
 def new_vs_returning_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
@@ -386,11 +393,6 @@ def cohort_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     return cohort_retention(events_for(spark, root, ["event_date", "user_pseudo_id"], as_of, mart))
 
 
-def lifetime_value_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
-    cols = ["event_date", "user_pseudo_id", "event_name", "ecommerce"]
-    return lifetime_value(events_for(spark, root, cols, as_of, mart))
-
-
 def approx_visitors_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
     return approx_daily_visitors(events_for(spark, root, ["event_date", "user_pseudo_id"], as_of, mart))
 

@@ -366,9 +366,9 @@ def engagement_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 # ------------------------------------------------------------------- wrappers
-def _run(fn, columns):
+def _run(fn, columns, reused=False):
     def job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, mart: DataFrame | None = None) -> DataFrame:
-        return fn(events_for(spark, root, columns, as_of, mart))
+        return fn(events_for(spark, root, columns, as_of, mart, reused))
 
     job.__name__ = f"{fn.__name__}_report"
     job.__doc__ = fn.__doc__
@@ -382,14 +382,14 @@ channel_daily_report = _run(channel_daily, ["event_date", "session_source", "ses
 landing_pages_report = _run(landing_pages, ["event_date", "user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "page_location"])
 page_daily_report = _run(page_daily, ["event_date", "user_pseudo_id", "ga_session_id", "event_name", "page_location"])
 top_pages_report = _run(top_pages_daily, ["event_date", "event_name", "page_location"])
-top_visitors_report = _run(top_visitors_daily, ["event_date", "user_pseudo_id"])
+top_visitors_report = _run(top_visitors_daily, ["event_date", "user_pseudo_id"], reused=True)
 engaged_sessions_report = _run(engaged_sessions, ["event_date", "user_pseudo_id", "ga_session_id", "session_engaged", "engagement_time_msec"])
-ecommerce_daily_report = _run(ecommerce_daily, ["event_date", "event_name", "event_timestamp", "ecommerce"])
+ecommerce_daily_report = _run(ecommerce_daily, ["event_date", "event_name", "event_timestamp", "ecommerce"], reused=True)
 duplicate_transactions_report = _run(duplicate_transactions, ["event_name", "event_timestamp", "user_pseudo_id", "ecommerce"])
-conversion_funnel_report = _run(conversion_funnel, ["event_date", "user_pseudo_id", "ga_session_id", "event_name", "event_timestamp"])
+conversion_funnel_report = _run(conversion_funnel, ["event_date", "user_pseudo_id", "ga_session_id", "event_name", "event_timestamp"], reused=True)
 session_rollup_report = _run(session_rollup, ["event_date", "user_pseudo_id", "ga_session_id", "user_id", "event_name", "event_timestamp", "session_source", "ecommerce"])
-gap_sessionization_report = _run(gap_sessionization, ["user_pseudo_id", "event_timestamp", "ga_session_id"])
-page_transitions_report = _run(page_transitions, ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "page_location"])
+gap_sessionization_report = _run(gap_sessionization, ["user_pseudo_id", "event_timestamp", "ga_session_id"], reused=True)
+page_transitions_report = _run(page_transitions, ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "page_location"], reused=True)
 
 
 def engagement_quantiles_report(

@@ -24,7 +24,7 @@ from tidemark.functions.dates import hour_start
 from tidemark.operators.dedup import dedup_events
 from tidemark.operators.flatten import flatten_export, keep_window
 from tidemark.operators.sessions import session_facts
-from tidemark.plans.refresh import build_events
+from tidemark.plans.refresh import rebuild_mart
 from tidemark.plans.tables import open_table
 from tidemark.sinks.tables import PartitionedTable
 from tidemark.sources.exports import INTRADAY, export_path
@@ -141,11 +141,14 @@ def mart_with_today(
 ) -> DataFrame:
     """History mart before ``today`` plus the streamed today table's rows of ``today``.
 
-    The two stay separate stored tables; this is the union readers query.
+    The two stay separate stored tables; this is the union readers query. Without
+    them, the history is built and the intraday export ingested first.
     """
     day = as_date(today)
     if history is None:
-        history = build_events(spark, root, MART_COLUMNS, None, day, stable_ties=False)
+        stored = open_table(spark, "mart")
+        rebuild_mart(spark, root, stored, day)
+        history = stored.read()
     if today_rows is None:
         today_rows = today_table(spark, root).read()
     return history.where(F.col("event_date") < F.lit(day)).unionByName(
