@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import itertools
 import re
+import time
 from math import exp
 
 import pytest
@@ -32,12 +33,20 @@ def test_layouts(spark, sf001, layout):
 def test_marginals_match_all_assignments():
     model = pt._model({})
     elements = pt.parse("<div><p>some text</p><nav><a>x</a></nav></div><p class=ad>y")
-    own = [sum(model.looks.get(look, 0) for look in pt._looks(e)) for e in elements]
+    blocks = [e for n, e in enumerate(elements) if pt.owners(elements)[n] == n]
+    assert [e.tag for e in elements if e not in blocks] == ["a"]
+    own = [sum(model.looks.get(look, 0) for look in pt._looks(e, elements[e.parent] if n else None)) for n, e in enumerate(elements)]
+    own = [0 if e.tag == "a" else odds for e, odds in zip(elements, own)]
     weights = {}
     for states in itertools.product([0, 1], repeat=len(elements)):
+        # A link is content exactly if its block is.
+        if any(e.tag == "a" and states[n] != states[e.parent] for n, e in enumerate(elements)):
+            continue
         weight = 1.0
         for state, odds, element in zip(states, own, elements):
             parent = states[element.parent] if element.parent >= 0 else 0
+            if element.tag == "a":
+                continue
             yes = model.stays if parent else model.starts
             weight *= (yes if state else 1 - yes) * exp(odds * state)
         weights[states] = weight
@@ -83,6 +92,36 @@ def test_formulas_stay_and_unclosed_elements_end_with_their_parent():
         assert model.extract(page) == f"{WORDS}{WORDS}".strip()
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<p>See <a href=x>the ferry</a> now.</p>", "See the ferry now."),
+        ("<p><a href=x>Only a link in this paragraph, and it is a long one</a></p>", "Only a link in this paragraph, and it is a long one"),
+        ("<p class='social-history'>Of the village.</p>", "Of the village."),
+        ("<h1 class='article-header'>The title</h1>", "The title"),
+        ("<ul><li><a href=a>First source</a><li><a href=b>Second source</a><li><a href=c>Third</a></ul>", "First source Second source Third"),
+    ],
+)
+def test_article_text_of_every_kind_stays(spark, sf001, part, text):
+    # Invented parts of an article, between paragraphs and with things around them that go.
+    page = f"<nav><a href=x>Home</a></nav><article><p>{WORDS}</p>{part}<div class=share-buttons><a>Post</a></div><p>{WORDS}</p></article>"
+    for model in (pt._model({}), pt.fit_pages(spark.read.parquet(f"{sf001}/pages.parquet"))):
+        assert model.extract(page) == f"{WORDS}{text} {WORDS}".strip()
+
+
+def test_an_element_that_nothing_closes_hides_nothing():
+    for tag in ("svg", "select", "noscript", "template", "iframe"):
+        assert pt._model({}).extract(f"<body><{tag}><article><p>{WORDS}</p></article>") == WORDS.strip()
+
+
+@pytest.mark.parametrize("piece", ['<a title="x ', "<a title='x \"> ", "<", "<b>", "<div>", "</i>", "<svg>", "<script>", "<!-- ", "<p '"])
+def test_broken_pages_take_time_in_proportion(piece):
+    # Invented pages that repeat one broken piece; several megabytes took hours when each looked to the end.
+    begun = time.process_time()
+    pt.parse(f"<b><div>{piece * (1_000_000 // len(piece))}</u>" + "</u>" * 50_000)
+    assert time.process_time() - begun < 20
+
+
 def test_every_sample_article_is_whole(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for row in pt.page_text_report(spark, sf001).collect():

@@ -22,10 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Pages used for training, those with the smallest hash of their url.
+# Pages used for training, about; a hash of their url chooses them.
 TRAINING_PAGES = 2_000
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">]+)*+)>|<[!?][^>]*>", re.S)
+# What a tag is once quotes on the page don't match: it ends at the next >, quoted or not.
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 RAW_TEXT = {"script", "style", "textarea", "title"}
@@ -57,11 +59,16 @@ ENDS_AT = {
 
 # Words in class, id and role names that tell what an element is for.
 AROUND = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|"
-    r"masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|search|"
-    r"share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|tags?|toolbar|widget)(?:[^a-z]|$)"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|"
+    r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|"
+    r"signup|skip|social|sponsor\w*|subscribe|tags?|toolbar|widget"
+)
+ARTICLE = re.compile(r"article\w*|content|entry|main|post|story|text")
+# Words that say where or how something is shown, not what it is.
+NEUTRAL = re.compile(
+    r"area|bar|block|body|bottom|box|button\w*|col|column|container|form|group|inner|item|items|left|links?|list|"
+    r"outer|page|panel|posts|right|row|section|site|slot|small|top|unit|wrap\w*|\w"
 )
-ARTICLE = re.compile(r"(?:^|[^a-z])(?:article\w*|content|entry|main|post|story|text)(?:[^a-z]|$)")
 NEVER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", *DROPPED}
 
 
@@ -80,31 +87,50 @@ class Element:
 def parse(page: str) -> list[Element]:
     """The elements of a page, parents before children; unclosed ones end with their parent.
 
-    Dropped elements are listed without what they hold.
+    Dropped elements are listed without what they hold. One that nothing closes further
+    down holds nothing. The time grows with the length of the page, however broken.
     """
     elements = [Element("", "", -1)]
-    # Open elements: tag and number. Those inside a dropped element have its number.
-    path, at = [("", 0)], 0
-    while token := TOKEN.search(page, at):
+    # Open elements: tag, number, and the depth of the block they are in. Those
+    # inside a dropped element have its number.
+    path, is_open = [("", 0, 0)], Counter()
+    lower = page.lower()
+    last_closed: dict[str, int] = {}
+    quotes_match = True
+    at = start = 0
+
+    def end(depth: int) -> None:
+        is_open.subtract(tag for tag, _, _ in path[depth:])
+        del path[depth:]
+
+    while (found := page.find("<", start)) >= 0:
+        token = TOKEN.match(page, found) if quotes_match else PLAIN_TAG.match(page, found)
+        if not token and (page[found + 1 : found + 2].isalpha() or page[found + 1 : found + 2] in "/!?"):
+            if page.find(">", found) < 0:
+                break
+            # Looking to the end of the page for a quote again and again takes too long.
+            if page[found + 1 : found + 2] in "!?":
+                token = TOKEN.match(page, found)
+            else:
+                quotes_match, token = False, PLAIN_TAG.match(page, found)
+        if not token:
+            start = found + 1
+            continue
         closing, tag = token.group(1), (token.group(2) or "").lower()
         within = path[-1][1]
-        if token.start() > at and elements[within].tag not in DROPPED:
-            elements[within].parts.append(page[at : token.start()])
-        at = token.end()
+        if found > at and elements[within].tag not in DROPPED:
+            elements[within].parts.append(page[at:found])
+        at = start = token.end()
         if not tag:
             continue
         if closing:
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth][0] == tag:
-                    del path[depth:]
-                    break
+            if is_open[tag] > 0:
+                end(next(depth for depth in range(len(path) - 1, 0, -1) if path[depth][0] == tag))
             continue
         # Styling left open inside a block ends with the block.
-        depth = len(path) - 1
-        while depth > 0 and path[depth][0] in INLINE:
-            depth -= 1
+        depth = path[-1][2]
         if tag in ENDS_AT.get(path[depth][0], ()):
-            del path[depth:]
+            end(depth)
         number = path[-1][1]
         if elements[number].tag not in DROPPED:
             names = " ".join(name.strip("\"'") for name in NAMES.findall(token.group(3))).lower()
@@ -114,10 +140,16 @@ def parse(page: str) -> list[Element]:
         if tag in VOID or token.group(3).endswith("/"):
             continue
         if tag in RAW_TEXT:
-            end = RAW_TEXT_END[tag].search(page, at)
-            at = end.end() if end else len(page)
-        else:
-            path.append((tag, number))
+            closed = RAW_TEXT_END[tag].search(page, at)
+            at = start = closed.end() if closed else len(page)
+            continue
+        if tag in DROPPED:
+            if tag not in last_closed:
+                last_closed[tag] = lower.rfind(f"</{tag}")
+            if last_closed[tag] < at:
+                continue
+        path.append((tag, number, path[-1][2] if tag in INLINE else len(path)))
+        is_open[tag] += 1
     if at < len(page) and elements[path[-1][1]].tag not in DROPPED:
         elements[path[-1][1]].parts.append(page[at:])
     for element in reversed(elements):
@@ -130,16 +162,49 @@ def parse(page: str) -> list[Element]:
     return elements
 
 
-def _looks(element: Element) -> list[str]:
-    """What an element looks like, one value for each aspect."""
+def named(names: str) -> str:
+    """What the names of an element make of it: around, article, partly (in doubt) or otherwise.
+
+    A name like ``social-history`` has a word for what stands around articles, but
+    also one that tells something else, and an ``article-header`` holds the title.
+    """
+    kinds = set()
+    for name in names.split():
+        words = re.findall(r"[a-z]+", name)
+        around = [word for word in words if AROUND.fullmatch(word)]
+        article = [word for word in words if ARTICLE.fullmatch(word) and word not in around]
+        others = [word for word in words if word not in around and word not in article and not NEUTRAL.fullmatch(word)]
+        if around:
+            kinds.add("partly" if others or (article and set(around) == {"header"}) else "around")
+        elif article:
+            kinds.add("article")
+    return next((kind for kind in ("around", "partly", "article") if kind in kinds), "otherwise")
+
+
+def owners(elements: list[Element]) -> list[int]:
+    """The block each element belongs to: itself, or the nearest one above inline elements."""
+    found = [0]
+    for number, element in enumerate(elements[1:], start=1):
+        found.append(found[element.parent] if element.tag in INLINE else number)
+    return found
+
+
+def _link_share(element: Element) -> float:
+    return element.linked / element.letters if element.letters else 0.0
+
+
+def _looks(element: Element, above: Element | None = None) -> list[str]:
+    """What an element looks like below the block ``above``, one value for each aspect."""
     kind = element.tag if element.tag in NEVER or element.tag in ("article", "main", "header") else ""
     if not kind and re.fullmatch(r"h[1-6]", element.tag):
         kind = "heading"
-    around, article = AROUND.search(element.names), ARTICLE.search(element.names)
-    links = element.linked / element.letters if element.letters else 0
+    links = _link_share(element)
+    if above is not None and links > 0.5 and _link_share(above) > 0.5:
+        # The block above has spoken for these links already.
+        links = 0.2
     return [
-        f"tag {kind or ('inline' if element.tag in INLINE else 'block')}",
-        f"named {'around' if around else 'article' if article else 'otherwise'}",
+        f"tag {kind or 'block'}",
+        f"named {named(element.names)}",
         f"links {'most' if links > 0.5 else 'some' if links > 0.1 else 'few'}",
         f"letters {min(len(str(element.letters)), 4)}",
     ]
@@ -152,7 +217,7 @@ def own_labels(elements: list[Element]) -> list[bool] | None:
         inside = element.parent >= 0 and labels[element.parent]
         if element.tag in ("article", "main"):
             inside = marked = True
-        elif element.tag in NEVER or element.tag == "header" or AROUND.search(element.names):
+        elif element.tag in NEVER or element.tag == "header" or named(element.names) == "around":
             inside = False
         labels.append(inside)
     return labels if marked else None
@@ -167,24 +232,30 @@ class PageModel:
     starts: float
 
     def content(self, elements: list[Element]) -> list[float]:
-        """Probability of being content for every element."""
-        own = [min(30.0, max(-30.0, sum(self.looks.get(look, 0.0) for look in _looks(e)))) for e in elements]
-        # Up: each element tells its parent how well both states of the parent fit
-        # it and all below it. ``below`` sums these ratios in logs.
+        """Probability of being content for every element; inline ones share that of their block."""
+        owner = owners(elements)
+        blocks = [number for number in range(1, len(elements)) if owner[number] == number]
+        above = {number: owner[elements[number].parent] for number in blocks}
+        own = [0.0] * len(elements)
+        for number in (0, *blocks):
+            looks = _looks(elements[number], elements[above[number]] if number else None)
+            own[number] = min(30.0, max(-30.0, sum(self.looks.get(look, 0.0) for look in looks)))
+        # Up: each block tells the one above how well both states of that one fit it
+        # and all below it. ``below`` sums these ratios in logs.
         below, told = list(own), [0.0] * len(elements)
-        for number in range(len(elements) - 1, 0, -1):
+        for number in reversed(blocks):
             odds = exp(min(below[number], 300.0))
             told[number] = log((self.stays * odds + 1 - self.stays) / (self.starts * odds + 1 - self.starts))
-            below[elements[number].parent] += told[number]
-        # Down: what the rest of the page says about the parent, without the
-        # element's own message, and from there about the element.
+            below[above[number]] += told[number]
+        # Down: what the rest of the page says about the block above, without the
+        # block's own message, and from there about the block.
         total = [0.0] * len(elements)
         total[0] = below[0] + log(self.starts / (1 - self.starts))
-        for number in range(1, len(elements)):
-            parent = _chance(total[elements[number].parent] - told[number])
+        for number in blocks:
+            parent = _chance(total[above[number]] - told[number])
             prior = parent * self.stays + (1 - parent) * self.starts
             total[number] = below[number] + log(prior / (1 - prior))
-        return [_chance(value) for value in total]
+        return [_chance(total[number]) for number in owner]
 
     def extract(self, page: str | None) -> str:
         """The main text: blocks in page order, joined by one space."""
@@ -218,7 +289,7 @@ def _chance(odds: float) -> float:
 
 
 def fit_pages(pages: DataFrame) -> PageModel:
-    """Count looks over at most TRAINING_PAGES pages of ``pages`` (``url``, ``html``).
+    """Count looks over about TRAINING_PAGES pages of ``pages`` (``url``, ``html``).
 
     What is known of the web in general counts like some extra elements, so that a
     look that the sample lacks, or shows on one side only, isn't judged blindly.
@@ -230,16 +301,18 @@ def fit_pages(pages: DataFrame) -> PageModel:
             for page in batch["html"]:
                 elements = parse(page)
                 labels = own_labels(elements)
-                for element, label in zip(elements, labels or ()):
-                    counts.update((look, label) for look in _looks(element))
-                    if element.parent >= 0:
-                        counts[f"parent {labels[element.parent]}", label] += 1
+                owner = owners(elements)
+                for number, label in enumerate(labels or ()):
+                    if number and owner[number] == number:
+                        above = owner[elements[number].parent]
+                        counts.update((look, label) for look in _looks(elements[number], elements[above]))
+                        counts[f"parent {labels[above]}", label] += 1
         rows = [(look, label, n) for (look, label), n in counts.items()]
         yield pd.DataFrame(rows, columns=["look", "label", "n"])
 
-    sample = (
-        pages.where("html is not null").orderBy(F.xxhash64("url", "html")).limit(TRAINING_PAGES).select("html")
-    )
+    # Chosen by url, so the other pages' html isn't read, and each task counts its own.
+    chosen = F.pmod(F.xxhash64("url"), F.lit(max(1, pages.count()))) < TRAINING_PAGES
+    sample = pages.where(chosen & F.col("html").isNotNull()).select("html")
     rows = sample.mapInPandas(count, "look string, label boolean, n long").groupBy("look", "label").agg(F.sum("n")).collect()
     counts = {(look, label): n for look, label, n in rows}
     return _model(counts)
@@ -253,8 +326,8 @@ GENERAL = {
     "tag main": (500, 10),
     "tag heading": (500, 200),
     "tag block": (3000, 2000),
-    "tag inline": (2000, 2000),
     "named around": (0, 2000),
+    "named partly": (100, 300),
     "named article": (500, 50),
     "named otherwise": (1500, 1500),
     "links most": (50, 500),
@@ -281,6 +354,9 @@ def _model(counts: dict[tuple[str, bool], int]) -> PageModel:
     looks = {
         look: log(share(look, True) / share(look, False)) for look in GENERAL if not look.startswith("parent")
     }
+    # Articles hold lists of links and very short blocks too: alone, such a look can't
+    # overrule the block above.
+    looks |= {look: max(-0.5, odds) for look, odds in looks.items() if look.startswith(("links", "letters"))}
 
     def follows(parent: bool) -> float:
         yes, no = (

@@ -31,6 +31,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 STRETCH = re.compile(r"\n| *[^ \n]+| +")
 # Stretches drawn together.
 BLOCK = 1 << 14
+# Text bytes sampled at once; the lattice takes a few hundred times as much memory.
+SLICE_BYTES = 1 << 20
 # Log weight of a single byte, for characters without a piece of their own.
 BYTE_WEIGHT = -20.0
 
@@ -89,7 +91,7 @@ def with_sampled_pieces(docs: DataFrame, pieces: Pieces, seed: int = 0) -> DataF
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = _Sampler(shared.value, seed)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             yield batch.assign(piece_ids=sampler.segment(batch["doc_id"], batch["text"]))
 
     schema = kept.withColumn("piece_ids", F.array().cast("array<int>")).schema
@@ -105,7 +107,7 @@ def sampled_pieces_report(spark: SparkSession, root: str, seed: int = 0) -> Data
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = _Sampler(shared.value, seed)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             found = sampler.segment(batch["doc_id"], batch["text"])
             same = [
                 None if ids is None else text == shared.value.decode(ids)
