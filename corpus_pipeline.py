@@ -1,7 +1,8 @@
 """Clean a corpus for training: each stage filters or rewrites what the last one kept.
 
 Stages write their result as Parquet under the shared folder and the next stage
-reads it back, so a lost executor never repeats an earlier stage.
+reads it back, so a lost executor never repeats an earlier stage. Only the last
+result stays there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.piece_sampling import load_pieces, with_sampled_pieces
 from tidemark.llm.repeated_passages import repeated_passages, without_passages
 from tidemark.llm.toxicity import REJECT_AT, training_model
-from tidemark.sinks.scratch import stored
+from tidemark.sinks.scratch import Scratch, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +65,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), fresh_location(spark, f"corpus-{name}"))
-    return docs
+    with Scratch(spark, "corpus") as scratch:
+        for name, stage in STAGES[:-1]:
+            docs = scratch.store(stage(spark, docs, sf_dir), name)
+        name, stage = STAGES[-1]
+        return stored(stage(spark, docs, sf_dir), fresh_location(spark, f"corpus-{name}"))
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
