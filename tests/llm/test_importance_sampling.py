@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.importance_sampling import bucket_count, importance, resampled_report, with_largest
+from tidemark.llm.importance_sampling import (
+    LEAST_BUCKETS,
+    _grams,
+    bucket_count,
+    importance,
+    resampled_report,
+    with_largest,
+)
+from tidemark.llm.words import WordNumbers
 
 
 def test_texts_like_the_good_ones_weigh_more(spark):
@@ -21,10 +33,29 @@ def test_texts_like_the_good_ones_weigh_more(spark):
     assert importance(docs.limit(0), good).collect() == []
 
 
+def test_weights_match_directly_counted_models(spark):
+    # Invented texts.
+    texts = {n: " ".join(f"w{(n * k) % 23}" for k in range(n)) for n in range(1, 40)}
+    good = [n for n in texts if n % 3 == 0]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.log_weight for r in importance(docs, spark.createDataFrame([(n,) for n in good], "doc_id long")).collect()}
+
+    numbers = WordNumbers()
+    grams = {n: _grams(text, numbers, LEAST_BUCKETS).tolist() for n, text in texts.items()}
+    assert all(len(found_grams) == 2 * n - 1 for n, found_grams in grams.items())
+    target, raw = Counter(g for n in good for g in grams[n]), Counter(g for n in texts for g in grams[n])
+    for n, weight in found.items():
+        expected = sum(
+            log((target[g] + 1) / (target.total() + LEAST_BUCKETS)) - log((raw[g] + 1) / (raw.total() + LEAST_BUCKETS))
+            for g in grams[n]
+        )
+        assert weight == pytest.approx(expected)
+
+
 def test_buckets_follow_the_size_of_the_corpus(spark):
     texts = lambda n: spark.range(n).select(F.repeat(F.lit("a"), 1 << 20).alias("text"))
     assert bucket_count(texts(0)) == bucket_count(texts(100)) == 10_000
-    assert bucket_count(texts(400)) == 400 * 64
+    assert bucket_count(texts(640)) == 20_000
 
 
 def test_marks_exactly_the_largest(spark):

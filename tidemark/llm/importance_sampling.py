@@ -1,10 +1,11 @@
 """Documents resampled to look like good ones, by hashed n-gram importance weights.
 
 Two generative models count hashed words and word pairs: one over labelled good
-texts, one over all texts. Their number of buckets follows the size of the corpus,
-so that no more word pairs share one in a larger corpus. The ratio of the two likelihoods is a document's
-importance. Adding Gumbel noise and keeping the largest values draws documents
-without replacement, in proportion to their importance.
+texts, one over all texts. Their number of buckets grows with the square root of the
+corpus, about as its vocabulary does, so the models stay small enough for every task.
+The ratio of the two likelihoods is a document's importance. Adding Gumbel noise and
+keeping the largest values draws documents without replacement, in proportion to
+their importance.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from tidemark.llm.words import WordNumbers, runs_of, slices
 from tidemark.sinks.scratch import stored
 
 LEAST_BUCKETS = 10_000
-# Text bytes for each bucket of the models.
-BUCKET_BYTES = 16 << 10
+# Text bytes up to which the models have the least number of buckets.
+SMALL_CORPUS = 160 << 20
+# Good rows used for the target model, those with the smallest hash of their id.
+GOOD_ROWS = 20_000
+# Buckets whose counts travel together.
+PART = 1 << 16
 SAMPLED_SHARE = 0.5
 BINS = 4_096
 
@@ -33,12 +38,15 @@ def importance(docs: DataFrame, good: DataFrame, seed: int = 0) -> DataFrame:
     Returns doc_id, log_weight (0 for texts without words) and draw, the weight
     plus Gumbel noise that depends on doc_id and seed only (on the text where there
     is no doc_id). Without good texts every weight leans on smoothing alone.
-    Both models have one bucket for every 16 KB of text in ``docs``, at least 10,000.
+    Both models have 10,000 buckets, times the square root of the corpus size over
+    160 MB where ``docs`` hold more. The target model counts at most GOOD_ROWS labelled
+    rows, the other one all texts.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     buckets = bucket_count(texts)
-    target = _counts(texts.join(good.select("doc_id"), "doc_id", "left_semi"), buckets)
+    chosen = good.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_ROWS)
+    target = _counts(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), buckets)
     raw = _counts(texts, buckets)
     ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
     shared = spark.sparkContext.broadcast(ratio)
@@ -58,9 +66,9 @@ def importance(docs: DataFrame, good: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """Buckets for a corpus: one for every BUCKET_BYTES of text, at least LEAST_BUCKETS."""
+    """Buckets for a corpus, growing with the square root of its size from SMALL_CORPUS on."""
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+    return int(LEAST_BUCKETS * max(1.0, size / SMALL_CORPUS) ** 0.5)
 
 
 def with_largest(rows: DataFrame, column: str, count: int) -> DataFrame:
@@ -110,18 +118,30 @@ def _grams(text: str | None, numbers: WordNumbers, buckets: int) -> np.ndarray:
 
 
 def _counts(texts: DataFrame, buckets: int) -> np.ndarray:
-    """How often each bucket occurs in all texts."""
+    """How often each bucket occurs in all texts.
+
+    Tasks send their counts as packed ranges. Those of some hundred tasks are added up
+    first, so that no range of a large corpus has to fit into one task at once.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, total = WordNumbers(), np.zeros(buckets, np.int64)
         for batch in slices(batches):
             for text in batch["text"]:
                 np.add.at(total, _grams(text, numbers, buckets), 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+        parts = [(start // PART, total[start : start + PART].tobytes()) for start in range(0, buckets, PART)]
+        yield pd.DataFrame(parts, columns=["part", "counts"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int64) for counts in rows["counts"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
 
-    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    rows = found.toArrow()
+    found = texts.select("text").mapInPandas(count, "part int, counts binary")
+    tasks = F.floor(F.spark_partition_id() / 256).alias("tasks")
+    summed = found.select("*", tasks).groupBy("part", "tasks").applyInPandas(add, "part int, counts binary")
+    rows = summed.groupBy("part").applyInPandas(add, "part int, counts binary").collect()
     total = np.zeros(buckets)
-    total[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    for row in rows:
+        counts = np.frombuffer(row.counts, np.int64)
+        total[row.part * PART : row.part * PART + len(counts)] = counts
     return total
