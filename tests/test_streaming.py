@@ -7,12 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.rows import event
 from tidemark.operators.dedup import dedup_events
 from tidemark.operators.flatten import flatten_export, keep_window
 from tidemark.plans.tables import open_table
 from tidemark.sources.exports import INTRADAY, export_path
 from tidemark.sources.schemas import EVENT_KEY, EXPORT_SCHEMA, MART_COLUMNS
-from tidemark.streaming.today import hourly_counts, ingest_intraday
+from tidemark.streaming.today import HourlyCounts, hourly_counts, ingest_intraday
 
 
 def test_restart_gives_the_batch_result(spark, sf001):
@@ -49,3 +50,33 @@ def test_restart_gives_the_batch_result(spark, sf001):
     got = sorted(hourly_counts(stored).collect())
     want = sorted(hourly_counts(batch).collect())
     assert got == want
+
+
+def test_a_batch_renews_only_its_hours_and_may_run_twice(spark):
+    """All rows are made up for the test."""
+    hour = 3_600_000_000
+    files, checkpoint = tempfile.mkdtemp(prefix="tidemark-hours-"), tempfile.mkdtemp(prefix="tidemark-ckpt-")
+    counts = HourlyCounts(spark, open_table(spark, "mart"))
+    assert counts.read().count() == 0
+
+    def arrive(*times: int) -> None:
+        rows = [event("20260331", time, visitor=None) for time in times]
+        spark.createDataFrame(rows, EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(files)
+        seen = []
+        ingest_intraday(spark, files, counts.table, checkpoint, afterwards=lambda rows: (counts.renew(rows), counts.renew(rows), seen.append(1)))
+        assert seen
+
+    def stored() -> dict[int, int]:
+        return {r.window_start.hour: r.events for r in counts.read().collect()}
+
+    def written() -> dict[str, set[str]]:
+        return {name: set(os.listdir(os.path.join(counts.location, name))) for name in os.listdir(counts.location) if name.startswith("hour=")}
+
+    arrive(1, 2, hour, hour, 3 * hour - 1)
+    assert stored() == {0: 2, 1: 1, 2: 1}
+    before = written()
+    # Hours 0 and 2 get rows, one of them known already; hour 1 lies between them.
+    arrive(1, 5, 2 * hour)
+    assert stored() == {0: 3, 1: 1, 2: 2}
+    after = written()
+    assert after["hour=1"] == before["hour=1"] and after["hour=0"] != before["hour=0"]

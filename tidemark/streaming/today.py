@@ -8,19 +8,21 @@ state, so nothing grows in executor memory, no row is dropped for being late,
 and a batch replayed after a failure adds nothing twice. The checkpoint keeps
 the file offsets, so a restart resumes where the last committed batch ended.
 
-Views served from the table: the flat rows themselves, hourly counts per
-event name, and consent-aware session facts.
+Views served from the table: the flat rows themselves and consent-aware session
+facts. Hourly counts per event name are stored beside it, one folder for each hour;
+a batch renews the hours that its rows fall in and leaves the others alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, as_date, file_system, fresh_location
-from tidemark.functions.dates import hour_start
+from tidemark.functions.dates import MICROS_PER_HOUR, hour_start
 from tidemark.operators.dedup import dedup_events
 from tidemark.operators.flatten import flatten_export, keep_window
 from tidemark.operators.sessions import session_facts
@@ -43,7 +45,7 @@ def intraday_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _append_new(table: PartitionedTable, done: list[int]):
+def _append_new(table: PartitionedTable, done: list[int], afterwards: Callable[[DataFrame], None] | None):
     """Append the events of a batch that the table lacks and note the batch in ``done``.
 
     The event time is part of the key, so only stored rows within the batch's
@@ -58,6 +60,8 @@ def _append_new(table: PartitionedTable, done: list[int]):
         stored = table.read().where(in_range).select(*[F.col(k).alias(f"_s_{k}") for k in EVENT_KEY])
         on = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in EVENT_KEY]
         table.append(fresh.join(stored, on, "left_anti"))
+        if afterwards is not None:
+            afterwards(flat)
         done.append(batch_id)
 
     return write_batch
@@ -70,16 +74,20 @@ def ingest_intraday(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
+    afterwards: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Run the ingest until the files present now are processed; return batches run.
 
+    ``afterwards`` gets the flat rows of each batch once the table holds them. A batch
+    that fails in it is run again, so it must be safe to repeat.
+
     ``max_batches`` stops early (the rest is picked up by the next start from
     the same checkpoint), which is how a stop at any point is exercised.
     """
     stream = intraday_stream(spark, source, max_files_per_trigger)
     done: list[int] = []
     writer = (
-        stream.writeStream.foreachBatch(_append_new(table, done))
+        stream.writeStream.foreachBatch(_append_new(table, done, afterwards))
         .option("checkpointLocation", checkpoint)
         .queryName(f"intraday_{table.name}")
     )
@@ -117,14 +125,58 @@ def hourly_counts(today: DataFrame) -> DataFrame:
     )
 
 
+class HourlyCounts:
+    """Stored event counts of a today table, renewed hour by hour.
+
+    The hours a batch touches are counted again from the stored rows rather than
+    added to, so a batch that is run twice, even after a crash between the two
+    writes, leaves the right counts.
+    """
+
+    def __init__(self, spark: SparkSession, table: PartitionedTable, location: str | None = None):
+        self.spark = spark
+        self.table = table
+        self.location = location or fresh_location(spark, "hourly-counts")
+        files, path = file_system(spark, self.location)
+        files.mkdirs(path)
+
+    def renew(self, rows: DataFrame) -> None:
+        """Count the hours in which ``rows`` fall again."""
+        time = F.col("event_timestamp")
+        hour = F.floor(time / F.lit(MICROS_PER_HOUR)).alias("hour")
+        hours = rows.where(time.isNotNull()).select(hour).distinct()
+        first, last = hours.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
+        # The range reaches the scan as a pushed filter; the join picks the hours in it.
+        near = time.between(first * MICROS_PER_HOUR, (last + 1) * MICROS_PER_HOUR - 1)
+        counts = (
+            self.table.read().where(near).select("event_name", hour)
+            .groupBy("hour", "event_name").agg(F.count(F.lit(1)).alias("events"))
+            .join(hours, "hour", "left_semi")
+        )
+        (
+            counts.repartition("hour").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(self.location)
+        )
+
+    def read(self) -> DataFrame:
+        stored = self.spark.read.schema("event_name string, events long, hour long").parquet(self.location)
+        start = F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR))
+        return stored.select(start.alias("window_start"), "event_name", "events")
+
+
 def stream_today_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the intraday export into a new today table and return its rows."""
     return today_table(spark, root).read()
 
 
 def stream_hourly_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the intraday export, then count deduplicated events per hour and name."""
-    return hourly_counts(today_table(spark, root).read())
+    """Stream the intraday export and keep counts of deduplicated events per hour and name."""
+    counts = HourlyCounts(spark, open_table(spark, "mart"))
+    source, checkpoint = export_path(spark, root, "intraday_export"), fresh_location(spark, "intraday-checkpoint")
+    ingest_intraday(spark, source, counts.table, checkpoint, afterwards=counts.renew)
+    return counts.read()
 
 
 def stream_sessions_job(spark: SparkSession, root: str) -> DataFrame:
