@@ -6,7 +6,14 @@ import hashlib
 import random
 import re
 
-from tidemark.llm.repeated_passages import kept_words, repeated_passages, without_passages
+from tidemark.config import session_conf
+from tidemark.llm.repeated_passages import (
+    kept_words,
+    repeated_passages,
+    repeated_passages_report,
+    without_passages,
+)
+from tidemark.sinks.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, text_hash string"
 
@@ -72,3 +79,19 @@ def test_empty_table_missing_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(7, text, "")] * 2 + [(None, text, ""), (8, text, "")], SCHEMA)
     rows = kept_words(docs, repeated_passages(docs)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (7, 0), (7, 0), (8, 60)]
+
+
+def test_report_shuffles_stored_texts_no_more(spark, tmp_path):
+    rows = made_up_rows()
+    spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    before = {table.name for table in spark.catalog.listTables()}
+    found = repeated_passages_report(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == brute_force(rows)
+    assert {table.name for table in spark.catalog.listTables()} == before
+    with Scratch(spark, "test") as scratch, session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        texts = scratch.store_by(spark.createDataFrame([(1, 2, "x")], "doc_id long, text_hash long, text string"), "texts", ["doc_id", "text_hash"], 3)
+        hits = spark.createDataFrame([(1, 2, 3)], "doc_id long, text_hash long, hits int")
+        joined = texts.join(hits, ["doc_id", "text_hash"])
+        assert joined.count() == 1
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

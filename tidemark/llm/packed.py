@@ -87,10 +87,10 @@ def by_row(rows: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarr
         yield int(rows[start]), places[start:end], counts[start:end]
 
 
-def bucket_count(docs: DataFrame, column: str = "text") -> int:
+def bucket_count(docs: DataFrame, column: str = "text", of_bytes: int = BUCKET_BYTES) -> int:
     """Buckets needed for all texts, from their total length."""
     total = docs.agg(F.sum(F.octet_length(column).cast("double"))).first()[0]
-    return int((total or 0) // BUCKET_BYTES) + 1
+    return int((total or 0) // of_bytes) + 1
 
 
 def pack(

@@ -27,6 +27,8 @@ from tidemark.sinks.scratch import Scratch, stored
 
 WINDOW_WORDS = 50
 BLOCK_WORDS = WINDOW_WORDS // 2
+# Text bytes in one part of the texts stored by document.
+PART_BYTES = 32 << 20
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 KEY = ["doc_id", "text_hash"]
 
@@ -41,14 +43,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     make others lose any. Words are compared as they are, case included.
     """
     spark = docs.sparkSession
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
-    ).where("doc_id is not null and text is not null")
-    buckets = packed.bucket_count(texts)
     with Scratch(spark, "repeated-passages") as scratch:
-        hits = scratch.store(_block_hits(texts, buckets).dropDuplicates(KEY), "hits")
-        found = _repeated_windows(texts.join(hits, KEY), buckets).dropDuplicates(KEY)
-        return stored(found, fresh_location(spark, "repeated-passages"))
+        return stored(_passages(_hashed(docs), scratch), fresh_location(spark, "repeated-passages"))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _passages(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    texts = texts.where("doc_id is not null and text is not null")
+    buckets = packed.bucket_count(texts)
+    hits = scratch.store(_block_hits(texts, buckets).dropDuplicates(KEY), "hits")
+    return _repeated_windows(texts.join(hits, KEY), buckets).dropDuplicates(KEY)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -67,14 +74,25 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
-    """Words each row of ``documents`` has and loses, with a digest of those it keeps."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return kept_words(docs, repeated_passages(docs))
+    """Words each row of ``documents`` has and loses, with a digest of those it keeps.
+
+    Texts are joined twice, with the hits and with the passages found, so they are
+    stored by document first and cross the network only once.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    with Scratch(spark, "kept-words") as scratch:
+        parts = packed.bucket_count(docs, of_bytes=PART_BYTES)
+        texts = scratch.store_by(_hashed(docs), "texts", KEY, parts)
+        passages = scratch.store(_passages(texts, scratch), "passages")
+        return stored(_kept_words(texts, passages), fresh_location(spark, "kept-words"))
 
 
 def kept_words(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the SHA-256 of the kept words, joined by spaces."""
+    return _kept_words(_hashed(docs), passages)
 
+
+def _kept_words(texts: DataFrame, passages: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -90,11 +108,7 @@ def kept_words(docs: DataFrame, passages: DataFrame) -> DataFrame:
             counts = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
             yield counts.assign(doc_id=batch["doc_id"].astype("Int64").array)
 
-    joined = (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .join(passages, KEY, "left")
-        .select("doc_id", "text", "passages")
-    )
+    joined = texts.join(passages, KEY, "left").select("doc_id", "text", "passages")
     return joined.mapInPandas(
         digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
