@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF, as_date
+from tidemark.operators.erased import erased_ids
 from tidemark.operators.flatten import flatten_exports, keep_window
 from tidemark.plans import refresh as R
 from tidemark.plans.tables import open_table
@@ -212,6 +213,6 @@ def merged_mart(
         prior = prior_as_of or as_date(as_of) - dt.timedelta(days=lookback_days)
         R.rebuild_mart(spark, root, table, prior, run_moment(prior))
     start, end = R.window_bounds(as_of, lookback_days)
-    source = R.build_events(spark, root, table.columns, start, end)
+    source = R.build_events(spark, root, table.columns, start, end, erased=erased_ids(table))
     R.merge_window(table, source)
     return table.read()

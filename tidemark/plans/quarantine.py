@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.functions.dates import parse_yyyymmdd
 from tidemark.functions.params import repeats_any
+from tidemark.operators.erased import erased_ids, without_erased
 from tidemark.plans import refresh as R
 from tidemark.plans.tables import open_table
 from tidemark.sinks.tables import PartitionedTable, WriteReport
@@ -53,13 +54,14 @@ def refresh_with_quarantine(
     ambiguous = repeats_any(MART_PARAMETERS)
     exports = zip((DAILY, INTRADAY), read_exports(spark, root, start, end, seen_by))
     one, two = (rows.where(ambiguous).withColumn("export", F.lit(name)) for name, rows in exports)
-    found = one.unionByName(two)
+    erased = erased_ids(mart)
+    found = without_erased(one.unionByName(two), erased)
     if strict and not found.isEmpty():
         raise R.RepeatedParameters(f"rows of [{start}, {end}] repeat a parameter; nothing was written")
     # A shard name that is no date is filed under the last date, and moves on with each run.
     filed = F.coalesce(parse_yyyymmdd("shard"), F.lit(end))
     quarantine.replace_window(found.withColumn("shard_date", filed), start, end)
-    events = R.build_events(spark, root, MART_COLUMNS, start, end, seen_by, keep=~ambiguous)
+    events = R.build_events(spark, root, MART_COLUMNS, start, end, seen_by, keep=~ambiguous, erased=erased)
     written = mart.replace_window(events, start, end)
     return QuarantineReport(
         written.dates_written, written.dates_cleared, rows_set_aside=quarantine.read(start, end).count()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.config import observed, DEFAULT_AS_OF, as_date, as_datetime
 from tidemark.functions.params import repeated_param_keys
 from tidemark.operators.dedup import dedup_events
+from tidemark.operators.erased import erased_ids, without_erased
 from tidemark.operators.flatten import flatten_exports, keep_window
 from tidemark.operators.sessions import session_facts
 from tidemark.plans.tables import open_table
@@ -59,19 +60,21 @@ def build_events(
     stable_ties: bool = True,
     include_intraday: bool = True,
     keep: Column | None = None,
+    erased: DataFrame | None = None,
 ) -> DataFrame:
     """Flat, deduplicated events dated in ``[start, end]`` from shards in the same range.
 
     Daily rows are dated by their own event_date, intraday rows by their shard;
     rows without a usable date or dated outside the window are left out and
     counted in ``observation``. One row per event key survives: daily before
-    intraday, then the later load. Export rows that don't meet ``keep`` are as if
-    they weren't there.
+    intraday, then the later load. Export rows that don't meet ``keep``, or hold one of
+    the ``erased`` ids, are as if they weren't there.
     """
     seen = as_datetime(seen_by) if seen_by is not None else None
     daily, intraday = read_exports(spark, root, start, end, seen)
     if keep is not None:
         daily, intraday = daily.where(keep), intraday.where(keep)
+    daily, intraday = without_erased(daily, erased), without_erased(intraday, erased)
     needed = list(dict.fromkeys(["event_date", *EVENT_KEY, *columns]))
     flat = flatten_exports(daily, intraday if include_intraday else None, needed)
     flat = keep_window(flat, start, end, observation)
@@ -119,7 +122,7 @@ def _refresh(
 ) -> WriteReport:
     start, end = window_bounds(as_of, lookback_days)
     counts = Observation("refresh_input")
-    events = build_events(spark, root, columns, start, end, seen_by, counts)
+    events = build_events(spark, root, columns, start, end, seen_by, counts, erased=erased_ids(table))
     report = table.replace_window(events, start, end)
     metrics = observed(counts)
     report.rows_left_out = int(metrics.get("rows_left_out") or 0)
@@ -180,7 +183,7 @@ def rebuild_mart(
 ) -> WriteReport:
     """Overwrite the whole mart from every shard up to ``as_of``."""
     counts = Observation("rebuild_input")
-    events = build_events(spark, root, MART_COLUMNS, None, as_date(as_of), seen_by, counts)
+    events = build_events(spark, root, MART_COLUMNS, None, as_date(as_of), seen_by, counts, erased=erased_ids(table))
     report = table.overwrite(events)
     report.rows_left_out = int(observed(counts).get("rows_left_out") or 0)
     report.rows_read = int(observed(counts).get("rows_read") or 0)
@@ -219,7 +222,7 @@ def append_new_dates(
     if start > as_of:
         return AppendReport([], [], 0, 0, start=start)
     raw = read_daily(spark, root, start, as_of, as_datetime(seen_by) if seen_by else None)
-    flat = flatten_exports(raw, None, APPEND_COLUMNS).select(*APPEND_COLUMNS)
+    flat = flatten_exports(without_erased(raw, erased_ids(table)), None, APPEND_COLUMNS).select(*APPEND_COLUMNS)
     report = table.append(flat, keep=F.col("event_date").isNotNull())
     return AppendReport(report.dates_written, [], report.rows_left_out, None, start=start)
 

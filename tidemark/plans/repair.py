@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, as_date, as_datetime
 from tidemark.functions.dates import shard_of, ts_literal
+from tidemark.operators.erased import erased_ids, without_erased
 from tidemark.operators.flatten import flatten_exports
 from tidemark.plans import refresh as R
 from tidemark.plans.marts import run_moment
@@ -74,19 +75,22 @@ def repair_late_dates(
     if before is None:
         raise ValueError(f"{mart.name} has no note of what it was built from; pass since")
     now = Snapshot(as_date(as_of), as_datetime(seen_by) if seen_by else _latest_load(spark, root, as_of, before.seen_by))
-    dates = changed_dates(spark, root, before, now)
+    erased = erased_ids(mart)
+    dates = changed_dates(spark, root, before, now, erased)
     report = WriteReport([], [])
     if dates:
-        near = _times(_dated(spark, root, now).where(F.col("event_date").isin(dates)))
-        events = R.build_events(spark, root, MART_COLUMNS, None, now.as_of, now.seen_by, keep=near)
+        near = _times(_dated(spark, root, now, erased).where(F.col("event_date").isin(dates)))
+        events = R.build_events(spark, root, MART_COLUMNS, None, now.as_of, now.seen_by, keep=near, erased=erased)
         report = mart.replace_dates(events.where(F.col("event_date").isin(dates)), set(dates).__contains__)
     now.keep(mart)
     return report
 
 
-def changed_dates(spark: SparkSession, root: str, before: Snapshot, now: Snapshot) -> list[dt.date]:
+def changed_dates(
+    spark: SparkSession, root: str, before: Snapshot, now: Snapshot, erased: DataFrame | None = None
+) -> list[dt.date]:
     """Dates whose rows differ between marts built from the two snapshots."""
-    rows = _dated(spark, root, now).withColumn("known", before.holds())
+    rows = _dated(spark, root, now, erased).withColumn("known", before.holds())
     near = _times(rows.where(~F.col("known")))
     if near is None:
         return []
@@ -110,9 +114,9 @@ def changed_dates(spark: SparkSession, root: str, before: Snapshot, now: Snapsho
     return sorted(row.event_date for row in dates.collect())
 
 
-def _dated(spark: SparkSession, root: str, snapshot: Snapshot) -> DataFrame:
+def _dated(spark: SparkSession, root: str, snapshot: Snapshot, erased: DataFrame | None) -> DataFrame:
     """Keys, dates and load times of the export rows in a snapshot."""
-    exports = read_exports(spark, root, None, snapshot.as_of, snapshot.seen_by)
+    exports = (without_erased(rows, erased) for rows in read_exports(spark, root, None, snapshot.as_of, snapshot.seen_by))
     rows = flatten_exports(*exports, ["event_date", "shard", *EVENT_KEY])
     return rows.where(F.col("event_date") <= F.lit(snapshot.as_of))
 
