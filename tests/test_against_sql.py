@@ -43,6 +43,15 @@ CASES.update(
         "visitor_summary": (audience.visitor_summary_report, audience.VISITOR_SUMMARY_SQL),
         "conversion_paths": (paths.conversion_paths_report, paths.CONVERSION_PATHS_SQL),
         "cost_overruns": (job_log.cost_overruns_report, job_log.COST_OVERRUNS_SQL),
+        "device_geo_daily": (traffic.device_geo_report, traffic.DEVICE_GEO_DAILY_SQL),
+        "landing_pages": (traffic.landing_pages_report, traffic.LANDING_PAGES_SQL),
+        "ecommerce_daily": (traffic.ecommerce_daily_report, traffic.ECOMMERCE_DAILY_SQL),
+        "engaged_sessions": (traffic.engaged_sessions_report, traffic.ENGAGED_SESSIONS_SQL),
+        "top_pages_daily": (traffic.top_pages_report, traffic.TOP_PAGES_DAILY_SQL),
+        "top_visitors_daily": (traffic.top_visitors_report, traffic.TOP_VISITORS_DAILY_SQL),
+        "rolling_active_users": (audience.rolling_active_report, audience.ROLLING_ACTIVE_USERS_SQL),
+        "cohort_retention": (audience.cohort_report, audience.COHORT_RETENTION_SQL),
+        "param_key_profile": (exports_audit.param_key_report, exports_audit.PARAM_KEY_PROFILE_SQL),
         "new_vs_returning": (audience.new_vs_returning_report, audience.NEW_VS_RETURNING_SQL),
     }
 )

@@ -420,3 +420,19 @@ SELECT event_date, count(*) AS visitors, count(*) FILTER (WHERE event_date = fir
        count(*) - count(*) FILTER (WHERE event_date = first_date) AS returning_visitors
 FROM d JOIN f USING (user_pseudo_id) GROUP BY 1
 """
+
+ROLLING_ACTIVE_USERS_SQL = _mart_sql() + """
+, days AS (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS day FROM mart),
+active AS (SELECT DISTINCT event_date, user_pseudo_id FROM mart WHERE user_pseudo_id IS NOT NULL AND is_active_user)
+SELECT day AS event_date, count(DISTINCT user_pseudo_id) FILTER (WHERE event_date = day) AS dau,
+       count(DISTINCT user_pseudo_id) FILTER (WHERE event_date > day - 7) AS wau,
+       count(DISTINCT user_pseudo_id) AS mau
+FROM days LEFT JOIN active ON event_date BETWEEN day - 27 AND day GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = _mart_sql() + """
+, weeks AS (SELECT DISTINCT user_pseudo_id, date_trunc('week', event_date)::DATE AS week FROM mart WHERE user_pseudo_id IS NOT NULL),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY user_pseudo_id) AS cohort_week FROM weeks),
+counts AS (SELECT cohort_week, (week - cohort_week) // 7 AS weeks_since, count(*) AS active_visitors FROM cohorts GROUP BY 1, 2)
+SELECT *, first_value(active_visitors) OVER (PARTITION BY cohort_week ORDER BY weeks_since) AS cohort_size FROM counts
+"""

@@ -410,3 +410,21 @@ SELECT export, max({_SHARD_DATE}) AS latest_shard, max(loaded_at) AS latest_load
                           AND loaded_at <= TIMESTAMPTZ '2026-03-31 21:00:00+00') AS rows_last_24h
 FROM raw GROUP BY 1
 """
+
+PARAM_KEY_PROFILE_SQL = """
+WITH exports AS (
+  SELECT 'daily' AS export, event_params FROM daily_export
+  UNION ALL SELECT 'intraday', event_params FROM intraday_export
+), numbered AS (SELECT *, row_number() OVER () AS id FROM exports
+), elements AS (SELECT export, id, unnest(event_params) AS p FROM numbered
+), slots AS (
+  SELECT export, id, p.key AS param_key, count(*) OVER (PARTITION BY id, p.key) AS times,
+         list_filter([CASE WHEN p.value.string_value IS NOT NULL THEN 'string_value' END,
+                      CASE WHEN p.value.int_value IS NOT NULL THEN 'int_value' END,
+                      CASE WHEN p.value.double_value IS NOT NULL THEN 'double_value' END], lambda s: s IS NOT NULL) AS filled
+  FROM elements WHERE p IS NOT NULL
+)
+SELECT export, param_key, CASE len(filled) WHEN 0 THEN 'none' WHEN 1 THEN filled[1] ELSE 'multiple' END AS slot,
+       count(*) AS elements, count(DISTINCT id) AS rows, count(DISTINCT id) FILTER (WHERE times > 1) AS repeated_rows
+FROM slots GROUP BY 1, 2, 3
+"""

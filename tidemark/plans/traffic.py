@@ -454,3 +454,65 @@ SELECT ecommerce.transaction_id AS transaction_id, count(*) AS events,
 FROM mart WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL
 GROUP BY 1 HAVING count(*) > 1
 """
+
+DEVICE_GEO_DAILY_SQL = _mart_sql() + f"""
+SELECT event_date, device.category AS device_category, geo.country AS country, {_SESSIONS} AS sessions,
+       count(*) AS events, count(*) FILTER (WHERE event_name = 'purchase') AS purchases, {_REVENUE} AS revenue
+FROM mart GROUP BY 1, 2, 3
+"""
+
+LANDING_PAGES_SQL = _mart_sql() + """
+, views AS (
+  SELECT *, row_number() OVER (PARTITION BY user_pseudo_id, ga_session_id
+                               ORDER BY event_timestamp, page_location NULLS LAST) AS n
+  FROM mart WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+), bought AS (SELECT DISTINCT user_pseudo_id, ga_session_id, true AS buys FROM mart WHERE event_name = 'purchase')
+SELECT event_date, split_part(page_location, '?', 1) AS landing_page, count(*) AS sessions, count(buys) AS purchasing_sessions
+FROM views LEFT JOIN bought USING (user_pseudo_id, ga_session_id) WHERE n = 1 GROUP BY 1, 2
+"""
+
+ECOMMERCE_DAILY_SQL = _mart_sql() + """
+, bought AS (
+  SELECT event_date, ecommerce.transaction_id AS id, ecommerce.purchase_revenue AS revenue,
+         ecommerce.transaction_id IS NULL OR row_number() OVER (
+           PARTITION BY ecommerce.transaction_id
+           ORDER BY event_timestamp, ecommerce.purchase_revenue DESC NULLS LAST) = 1 AS counts
+  FROM mart WHERE event_name = 'purchase'
+), daily AS (
+  SELECT event_date, count(*) AS purchase_events, count(id) FILTER (WHERE counts) AS orders,
+         coalesce(sum(revenue) FILTER (WHERE counts), 0.0) AS revenue
+  FROM bought GROUP BY 1
+)
+SELECT *, revenue / nullif(orders, 0) AS avg_order_value FROM daily
+"""
+
+ENGAGED_SESSIONS_SQL = _mart_sql() + """
+, sessions AS (
+  SELECT event_date, user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AS known,
+         coalesce(bool_or(session_engaged = '1'), false) AS engaged, sum(engagement_time_msec) AS msec
+  FROM mart_all GROUP BY event_date, user_pseudo_id, ga_session_id
+)
+SELECT event_date, count(*) FILTER (WHERE known) AS sessions, count(*) FILTER (WHERE known AND engaged) AS engaged_sessions,
+       count(*) FILTER (WHERE known AND engaged) / nullif(count(*) FILTER (WHERE known), 0) AS engagement_rate,
+       sum(msec) / 1000 AS engagement_time_sec
+FROM sessions GROUP BY 1
+"""
+
+TOP_PAGES_DAILY_SQL = _mart_sql() + """
+, pages AS (
+  SELECT event_date, split_part(page_location, '?', 1) AS page_path, count(*) AS views
+  FROM mart WHERE event_name = 'page_view' AND page_location IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_date, row_number() OVER (PARTITION BY event_date ORDER BY views DESC, page_path) AS rank, page_path, views
+FROM pages QUALIFY rank <= 10
+"""
+
+TOP_VISITORS_DAILY_SQL = _mart_sql() + """
+, visitors AS (
+  SELECT event_date, user_pseudo_id, count(*) AS events, sum(count(*)) OVER (PARTITION BY event_date) AS all_events
+  FROM mart GROUP BY 1, 2
+)
+SELECT event_date, row_number() OVER (PARTITION BY event_date ORDER BY events DESC, user_pseudo_id) AS rank,
+       user_pseudo_id, events, events / all_events AS share
+FROM visitors WHERE user_pseudo_id IS NOT NULL QUALIFY rank <= 10
+"""
