@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tidemark.plans import audience, checks, exports_audit, job_log, marts, paths, refresh, traffic
+from tidemark.plans import audience, checks, exports_audit, job_log, lifetime, marts, paths, refresh, traffic
 
 CASES = {
     "full_rebuild": (marts.rebuilt_mart, refresh.FULL_REBUILD_SQL),
@@ -43,6 +43,10 @@ CASES.update(
         "visitor_summary": (audience.visitor_summary_report, audience.VISITOR_SUMMARY_SQL),
         "conversion_paths": (paths.conversion_paths_report, paths.CONVERSION_PATHS_SQL),
         "cost_overruns": (job_log.cost_overruns_report, job_log.COST_OVERRUNS_SQL),
+        "conversion_funnel": (traffic.conversion_funnel_report, traffic.CONVERSION_FUNNEL_SQL),
+        "lifetime_value": (lifetime.stored_values, audience.LIFETIME_VALUE_SQL),
+        "registration_attribution": (audience.registration_attribution_report, audience.REGISTRATION_ATTRIBUTION_SQL),
+        "param_drift": (exports_audit.param_drift_report, exports_audit.PARAM_DRIFT_SQL),
         "device_geo_daily": (traffic.device_geo_report, traffic.DEVICE_GEO_DAILY_SQL),
         "landing_pages": (traffic.landing_pages_report, traffic.LANDING_PAGES_SQL),
         "ecommerce_daily": (traffic.ecommerce_daily_report, traffic.ECOMMERCE_DAILY_SQL),

@@ -436,3 +436,29 @@ cohorts AS (SELECT *, min(week) OVER (PARTITION BY user_pseudo_id) AS cohort_wee
 counts AS (SELECT cohort_week, (week - cohort_week) // 7 AS weeks_since, count(*) AS active_visitors FROM cohorts GROUP BY 1, 2)
 SELECT *, first_value(active_visitors) OVER (PARTITION BY cohort_week ORDER BY weeks_since) AS cohort_size FROM counts
 """
+
+LIFETIME_VALUE_SQL = _mart_sql() + """
+, daily AS (
+  SELECT user_pseudo_id, event_date, count(*) AS purchases, coalesce(sum(ecommerce.purchase_revenue), 0.0) AS revenue
+  FROM mart WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, sum(revenue) OVER (PARTITION BY user_pseudo_id ORDER BY event_date) AS cumulative_revenue FROM daily
+"""
+
+REGISTRATION_ATTRIBUTION_SQL = _mart_sql() + """
+, sessions AS (
+  SELECT user_pseudo_id, ga_session_id, min(user_id) AS user_id,
+         min(event_timestamp) FILTER (WHERE user_id IS NOT NULL) AS registered_at
+  FROM mart WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY 1, 2
+  HAVING min(event_timestamp) FILTER (WHERE user_id IS NULL) < max(event_timestamp) FILTER (WHERE user_id IS NOT NULL)
+), sources AS (
+  SELECT user_pseudo_id, ga_session_id, s.user_id, registered_at,
+         first({'s': session_source, 'm': session_medium} ORDER BY event_timestamp, event_name) AS b,
+         first({'s': session_source, 'm': session_medium} ORDER BY event_timestamp, event_name)
+           FILTER (WHERE event_timestamp >= registered_at) AS a
+  FROM sessions s JOIN mart USING (user_pseudo_id, ga_session_id) GROUP BY 1, 2, 3, 4
+)
+SELECT user_pseudo_id, ga_session_id, user_id, registered_at, b.s AS source_before, b.m AS medium_before,
+       a.s AS source_after, a.m AS medium_after, b.s IS DISTINCT FROM a.s OR b.m IS DISTINCT FROM a.m AS changed
+FROM sources
+"""

@@ -428,3 +428,24 @@ SELECT export, param_key, CASE len(filled) WHEN 0 THEN 'none' WHEN 1 THEN filled
        count(*) AS elements, count(DISTINCT id) AS rows, count(DISTINCT id) FILTER (WHERE times > 1) AS repeated_rows
 FROM slots GROUP BY 1, 2, 3
 """
+
+# Parameters of 30 March 2026 against those of the seven dates before.
+PARAM_DRIFT_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS id, shard = '20260330' AS new, event_params
+  FROM daily_export WHERE shard BETWEEN '20260323' AND '20260330'
+), elements AS (SELECT id, new, unnest(event_params) AS p FROM numbered
+), slots AS (
+  SELECT id, new, p.key AS param_key,
+         list_filter([CASE WHEN p.value.string_value IS NOT NULL THEN 'string_value' END,
+                      CASE WHEN p.value.int_value IS NOT NULL THEN 'int_value' END,
+                      CASE WHEN p.value.double_value IS NOT NULL THEN 'double_value' END], lambda s: s IS NOT NULL) AS filled
+  FROM elements WHERE p IS NOT NULL
+), counts AS (
+  SELECT param_key, CASE len(filled) WHEN 0 THEN 'none' WHEN 1 THEN filled[1] ELSE 'multiple' END AS slot,
+         count(DISTINCT id) FILTER (WHERE new) AS rows_on_date, count(DISTINCT id) FILTER (WHERE NOT new) AS rows_before
+  FROM slots GROUP BY 1, 2
+)
+SELECT param_key, slot, CASE WHEN rows_before = 0 THEN 'appeared' ELSE 'vanished' END AS status, rows_on_date, rows_before
+FROM counts WHERE rows_on_date = 0 OR rows_before = 0
+"""

@@ -516,3 +516,19 @@ SELECT event_date, row_number() OVER (PARTITION BY event_date ORDER BY events DE
        user_pseudo_id, events, events / all_events AS share
 FROM visitors WHERE user_pseudo_id IS NOT NULL QUALIFY rank <= 10
 """
+
+CONVERSION_FUNNEL_SQL = _mart_sql() + """
+, steps AS (SELECT * FROM (VALUES (1, 'page_view'), (2, 'view_item'), (3, 'add_to_cart'), (4, 'begin_checkout'), (5, 'purchase')) AS s(step_number, event_name)),
+seen AS (SELECT user_pseudo_id AS v, ga_session_id AS s, event_name AS e, event_timestamp AS t, event_date AS d
+         FROM mart WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL),
+dated AS (SELECT v, s, first(d ORDER BY t, d) AS event_date FROM seen GROUP BY 1, 2),
+one AS (SELECT v, s, min(t) AS since FROM seen WHERE e = 'page_view' GROUP BY 1, 2),
+two AS (SELECT v, s, min(t) AS since FROM seen JOIN one USING (v, s) WHERE e = 'view_item' AND t > since GROUP BY 1, 2),
+three AS (SELECT v, s, min(t) AS since FROM seen JOIN two USING (v, s) WHERE e = 'add_to_cart' AND t > since GROUP BY 1, 2),
+four AS (SELECT v, s, min(t) AS since FROM seen JOIN three USING (v, s) WHERE e = 'begin_checkout' AND t > since GROUP BY 1, 2),
+five AS (SELECT v, s, min(t) AS since FROM seen JOIN four USING (v, s) WHERE e = 'purchase' AND t > since GROUP BY 1, 2),
+reached AS (SELECT 1 AS step_number, v, s FROM one UNION ALL SELECT 2, v, s FROM two UNION ALL SELECT 3, v, s FROM three
+            UNION ALL SELECT 4, v, s FROM four UNION ALL SELECT 5, v, s FROM five)
+SELECT event_date, step_number, event_name, count(reached.v) AS sessions
+FROM dated CROSS JOIN steps LEFT JOIN reached USING (v, s, step_number) GROUP BY 1, 2, 3
+"""
