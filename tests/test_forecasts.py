@@ -79,6 +79,14 @@ def test_later_purchases_are_foreseen_better_than_by_the_base_rate(spark):
     assert error < 0.8 * rate * (1 - rate)
 
 
+def test_scores_come_from_plain_expressions(spark):
+    rows = [(f"v{n}", back(age), 1.0, 1.0, 0.0, 0.0, 0.0, float(n % 2), 1.0) for n in range(8) for age in (0, 5, 9)]
+    chances = purchase_propensity(spark.createDataFrame(rows, DAILY), D)
+    # A function that holds the fitted model would have to be sent to every task.
+    assert "UDF" not in chances._jdf.queryExecution().toString()
+    assert {r.probability > 0.5 for r in chances.collect() if int(r.user_pseudo_id[1:]) % 2} == {True}
+
+
 def test_without_buyers_every_chance_is_the_base_rate(spark):
     rows = [("a", back(age), 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0) for age in (0, 9)]
     days = spark.createDataFrame(rows, DAILY)

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +88,11 @@ def purchase_propensity(days: DataFrame, as_of: dt.date) -> DataFrame:
     features = VectorAssembler(inputCols=[f"log_{name}" for name in FEATURES], outputCol="features")
     logs = {f"log_{name}": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in FEATURES}
     model = LogisticRegression(labelCol="buys", regParam=0.001).fit(features.transform(known.withColumns(logs)))
-    scored = model.transform(features.transform(current.withColumns(logs)))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("probability"))
+    # The fitted formula as a plain expression: scoring then ships no model to the tasks.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * logs[f"log_{name}"]
+    return current.select(*shown, (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def purchase_propensity_report(
