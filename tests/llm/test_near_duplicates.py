@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tidemark.llm import near_duplicates as nd
+from tidemark.sinks.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -91,6 +92,23 @@ def test_empty_table_missing_ids_and_repeated_rows(spark):
     )
 
 
+def test_only_documents_that_may_link_outside_their_group_are_indexed(spark):
+    # Invented texts: group 1 has thirty copies with one word changed, group 50 shares half a text with it.
+    base = [f"w{i}" for i in range(100)]
+    texts = {n: " ".join([*base[:n], f"x{n}", *base[n + 1 :]]) for n in range(1, 31)}
+    texts |= {n: " ".join([*base[:50], *(f"y{i}" for i in range(50)), f"z{n}"]) for n in (50, 51)}
+    # This one was not recognised as a copy of group 1 yet.
+    texts[60] = " ".join([*base, "end"])
+    items = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    group = lambda n: 1 if n <= 30 else min(n, 50) if n < 60 else n
+    stars = lambda ids: spark.createDataFrame([(n, group(n)) for n in ids], "doc_id long, group long")
+    with Scratch(spark, "test") as scratch:
+        settled = [n for n in texts if n != 60]
+        assert nd._indexed(items.where("doc_id != 60"), stars(settled), scratch).count() == 0
+        indexed = {r.doc_id for r in nd._indexed(items, stars(texts), scratch).collect()}
+    assert indexed == {*range(1, 31), 60}
+
+
 def test_parities_never_bound_too_low():
     import numpy as np
 

@@ -9,11 +9,16 @@ groups those links connect. It never compares all pairs of a large group:
    many documents that share fewer with all others leave here.
 3. Near copies gather around centres (one of the documents with a common minimal
    hash) in a few rounds, each link confirmed by an exact comparison.
-4. The remaining links are found through a prefix index. Shingles are ordered
-   rare first. A rare shingle is a key of its own; frequent ones are only
-   indexed as pairs, for which the prefix is one shingle longer. Keys connect
+4. Only links between the groups found so far are still missing. A document with
+   such a link shares three quarters of its shingles with other groups; the rest,
+   most members of large groups included, leave here.
+5. The remaining links are found through a prefix index. Shingles are ordered by
+   the number of groups that hold them, rare first. A rare shingle is a key of its
+   own; frequent ones are only indexed as pairs, for which the prefix is one
+   shingle longer. Documents with a common key gather once more. Then keys connect
    centres, not their members, and the triangle inequality of the Jaccard
-   distance tells which members still need a look.
+   distance tells which members still need a look. Those meet in blocks of bounded
+   size, where all of them are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import fresh_location
 from tidemark.llm import packed
+from tidemark.llm.signature_join import DOCUMENT_BYTES, components_of, links_between, meetings
 from tidemark.llm.words import WordNumbers, mixed, runs_of, slices
 from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import Scratch, stored
@@ -36,13 +42,13 @@ SHINGLE_WORDS = 5
 # Two sets link when LINK_PARTS * union <= LINK_WHOLE * intersection.
 LINK_PARTS, LINK_WHOLE = 75, 100
 FARTHEST = 1 - LINK_PARTS / LINK_WHOLE
-# A shingle held by more centres than this is frequent and indexed in pairs.
+# A shingle held by the members of more centres than this is frequent and indexed in pairs.
 FREQUENT_CENTRES = 16
-# Frequent shingles told to every task (8 bytes each); the others stay single keys.
-MOST_FREQUENT = 1 << 18
 # Independent minimal hashes through which near copies find their centre.
 GATHERING_KEYS = 4
 GATHERING_ROUNDS = 2
+# Further rounds in which documents gather through the keys of the prefix index.
+KEY_ROUNDS = 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -116,15 +122,21 @@ def _least_shared(size: int) -> int:
     return -(-size * LINK_PARTS // LINK_WHOLE)
 
 
-# ------------------------------------------------- documents that may have a partner
-def _promising(docs: DataFrame, buckets: int) -> DataFrame:
-    """Documents that share enough of their extended prefix with other documents.
+def _extended_prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles of a sorted set, and how many of them any linked set has there too.
 
-    Sets are ordered by shingle number. A set of ``n`` shingles sends its first
-    ``n - least_shared(n) + n // 8``. A linked set sends as many by its own
-    size, at least three quarters of this one, so the two prefixes have at least
-    ``least_shared(n) // 8`` shingles in common (one for small sets).
+    A set of ``n`` shingles gives its first ``n - least_shared(n) + n // 8``. A
+    linked set gives as many by its own size, at least three quarters of this one,
+    so the two prefixes have at least ``least_shared(n) // 8`` shingles in common
+    (one for small sets).
     """
+    least = _least_shared(len(shingles))
+    return shingles[: len(shingles) - least + max(1, len(shingles) // 8)], max(1, least // 8)
+
+
+# ------------------------------------------------- documents that may have a partner
+def _promising(docs: DataFrame, buckets: int) -> DataFrame:
+    """Documents that share enough of their extended prefix with other documents."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         numbers = WordNumbers()
@@ -137,10 +149,10 @@ def _promising(docs: DataFrame, buckets: int) -> DataFrame:
                 if len(shingles) == 0 or digest in seen:
                     continue
                 seen.add(digest)
-                least = _least_shared(len(shingles))
-                prefixes.append(shingles[: len(shingles) - least + max(1, len(shingles) // 8)])
+                prefix, need = _extended_prefix(shingles)
+                prefixes.append(prefix)
                 ids.append(doc_id)
-                needs.append(max(1, least // 8))
+                needs.append(need)
             if not ids:
                 continue
             keys = np.concatenate(prefixes)
@@ -188,75 +200,59 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
 
     signatures = scratch.store(_signatures(items), "signatures")
     near = None
-    for number in range(GATHERING_ROUNDS):
-        pairs = scratch.store(_possible(_gathered(items, number), signatures), "gathered")
-        linked = _compared(pairs, items).where(_is_link()).select(
+
+    def gather(pairs: DataFrame, number: int) -> None:
+        """Add the links among ``pairs`` to those found."""
+        nonlocal near
+        possible = scratch.store(_possible(pairs, signatures), "gathered")
+        linked = _compared(possible, items).where(_is_link()).select(
             "a", "b", _distance(), F.lit(number).alias("round")
         )
         linked = scratch.store(linked, "near")
         near = linked if near is None else near.unionByName(linked)
-    centres = near.groupBy("a").agg(F.min(F.struct("round", "b", "distance")).alias("to"))
-    groups = connected_components(near.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch)
-    stars = scratch.store(
-        chosen.join(centres, chosen.doc_id == centres.a, "left")
-        .join(groups, chosen.doc_id == groups.node, "left")
-        .select(
-            "doc_id",
-            F.coalesce("label", "doc_id").alias("group"),
-            F.coalesce("to.b", "doc_id").alias("centre"),
-            F.coalesce("to.distance", F.lit(0.0)).alias("radius"),
-        ),
-        "stars",
-    )
-    indexed = scratch.store(_indexed(items, stars), "indexed")
-    placed = indexed.join(stars, "doc_id")
-    columns = ["doc_id", "centre", "group", "radius", "size"]
-    # Sets that meet in a pair of frequent shingles have no rare one in common.
-    keys = placed.select(F.explode("keys").alias("key"), *columns, F.col("size").alias("sharable")).unionByName(
-        placed.select(F.explode("pair_keys").alias("key"), *columns, F.col("frequent").alias("sharable"))
-    )
-    found = near.select(F.col("a").alias("u"), F.col("b").alias("v"))
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        """Compare pairs; add the links to those found, return what stays open."""
-        nonlocal found
-        possible = scratch.store(_possible(pairs, signatures), f"{name}-possible")
-        checked = scratch.store(_compared(possible, items), name)
-        found = found.unionByName(
-            checked.where(_is_link()).select(F.col("a").alias("u"), F.col("b").alias("v"))
-        )
-        reach = F.lit(FARTHEST + 1e-9) + F.col("reach_a") + F.col("reach_b")
-        open_pairs = checked.where(~_is_link() & (_distance() <= reach)).select("a", "b", _distance())
-        if open_pairs.isEmpty():
-            return open_pairs
-        labels = scratch.store(connected_components(found, scratch), f"{name}-labels")
-        for side in ("a", "b"):
-            open_pairs = open_pairs.join(
-                labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")),
-                side,
-                "left",
+    def stars_of(near: DataFrame) -> DataFrame:
+        """Group and centre of every chosen document, and its distance from the centre."""
+        centres = near.groupBy("a").agg(F.min(F.struct("round", "b", "distance")).alias("to"))
+        groups = connected_components(near.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch)
+        stars = (
+            chosen.join(centres, chosen.doc_id == centres.a, "left")
+            .join(groups, chosen.doc_id == groups.node, "left")
+            .select(
+                "doc_id",
+                F.coalesce("label", "doc_id").alias("group"),
+                F.coalesce("to.b", "doc_id").alias("centre"),
+                F.coalesce("to.distance", F.lit(0.0)).alias("radius"),
             )
-        apart = F.coalesce("label_a", "a") != F.coalesce("label_b", "b")
-        return scratch.store(open_pairs.where(apart).select("a", "b", "distance"), f"{name}-open")
+        )
+        return scratch.store(stars, "stars")
 
-    undecided = confirm(_centre_pairs(keys), "centres")
+    for number in range(GATHERING_ROUNDS):
+        gather(_gathered(items, number), number)
+    stars = stars_of(near)
+    indexed = scratch.store(_indexed(items, stars, scratch), "indexed")
+    # Sets that meet in a pair of frequent shingles have no rare one in common.
+    index = scratch.store(
+        indexed.select("doc_id", "size", "sharable", F.explode("keys").alias("key")).unionByName(
+            indexed.select("doc_id", "size", F.col("frequent").alias("sharable"), F.explode("pair_keys").alias("key"))
+        ),
+        "index",
+    )
+    for number in range(GATHERING_ROUNDS, GATHERING_ROUNDS + KEY_ROUNDS):
+        gather(_gathered_by_key(index.join(stars, "doc_id"), number), number)
+        stars = stars_of(near)
+    placed = index.join(stars, "doc_id")
+    several = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one != two")
+    keys = scratch.store(placed.join(several, "key", "left_semi"), "keys")
+    found = near.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    possible = scratch.store(_possible(_centre_pairs(keys), signatures), "possible")
+    checked = scratch.store(_compared(possible, items), "centres")
+    found = found.unionByName(checked.where(_is_link()).select(F.col("a").alias("u"), F.col("b").alias("v")))
+    reach = F.lit(FARTHEST + 1e-9) + F.col("reach_a") + F.col("reach_b")
+    undecided = checked.where(~_is_link() & (_distance() <= reach)).select(F.col("a").alias("u"), F.col("b").alias("v"))
     if undecided.isEmpty():
         return found
-    # Members close enough to another centre are tried against it first. That
-    # joins most neighbouring groups without comparing their members.
-    both = undecided.unionByName(
-        undecided.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance")
-    )
-    to_centre = (
-        both.join(stars, both.a == stars.centre)
-        .where(F.col("distance") - F.col("radius") <= FARTHEST + 1e-9)
-        .select(F.col("doc_id").alias("a"), "b", F.lit(0.0).alias("reach_a"), F.lit(0.0).alias("reach_b"))
-        .where("a != b")
-    )
-    confirm(to_centre, "members-centres")
-    labels = scratch.store(connected_components(found, scratch), "joined-labels")
-    confirm(_member_pairs(undecided, keys, labels), "members")
-    return found
+    return found.unionByName(scratch.store(_member_links(undecided, keys, items, scratch), "members"))
 
 
 def _is_link() -> F.Column:
@@ -384,54 +380,93 @@ def _gathered(items: DataFrame, number: int) -> DataFrame:
     return pairs.select("a", "b", F.lit(0.0).alias("reach_a"), F.lit(0.0).alias("reach_b"))
 
 
-def _indexed(items: DataFrame, stars: DataFrame) -> DataFrame:
-    """Set size and index keys of every item, and how many of its shingles are frequent."""
+def _gathered_by_key(keys: DataFrame, number: int) -> DataFrame:
+    """Pairs of an item and, for each of its keys, one that has it too, if of another group."""
+    turn = F.xxhash64(F.lit(number), "key", "doc_id").alias("turn")
+    chosen = keys.groupBy("key").agg(F.min(F.struct(turn, "doc_id", "group")).alias("to"))
+    pairs = keys.join(chosen, "key").where(F.col("group") != F.col("to.group"))
+    return pairs.select(
+        F.col("doc_id").alias("a"), F.col("to.doc_id").alias("b"), F.lit(0.0).alias("reach_a"), F.lit(0.0).alias("reach_b")
+    ).distinct()
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
-        for batch in slices(batches):
-            sets = [shingle_set(text, numbers) for text in batch["text"]]
-            yield pd.DataFrame({"shingles": [shingles.view(np.int64) for shingles in sets]})
-
-    centres = items.join(stars.where("doc_id = centre"), "doc_id", "left_semi")
-    frequent = (
-        centres.mapInPandas(shingles, "shingles array<long>")
-        .select(F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .count()
-        .where(F.col("count") > FREQUENT_CENTRES)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(MOST_FREQUENT)
-        .select("shingle")
-        .toArrow()["shingle"]
-        .to_numpy()
+
+def _indexed(items: DataFrame, stars: DataFrame, scratch: Scratch) -> DataFrame:
+    """Index keys of every item that may link with another group.
+
+    Beside them stand its set size, how many of its shingles other groups hold
+    (``sharable``) and how many of those are frequent.
+    """
+    # A part of the shingles is enough to sort out most items.
+    parts = scratch.store(_shingles(items, stars, whole=False), "prefixes")
+    outgoing = _held_outside(parts).groupBy("doc_id", "set", "needs").count().where("count >= needs")
+    outgoing = scratch.store(items.join(outgoing, "doc_id", "left_semi"), "outgoing")
+    sets = scratch.store(_shingles(outgoing, stars, whole=True), "sets")
+    shared = (
+        _held_outside(sets)
+        .groupBy("doc_id", "set", "size", "needs")
+        .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
+        .where(F.size("shared") >= F.col("needs"))
+        .select("doc_id", "size", F.col("shared.holders").alias("holders"), F.col("shared.shingle").alias("shingles"))
     )
-    common = items.sparkSession.sparkContext.broadcast(np.sort(frequent.astype(np.int64).view(np.uint64)))
+    limit = FREQUENT_CENTRES
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, size, holders, shingles in batch.itertuples(index=False):
+                shingles = np.asarray(shingles, np.int64).view(np.uint64)
+                frequent = shingles[np.asarray(holders) > limit]
+                rows.append((doc_id, size, len(shingles), *_keys_of(shingles, frequent, size - len(shingles))))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "sharable", "keys", "pair_keys", "frequent"])
+
+    return shared.mapInPandas(
+        keys, "doc_id long, size int, sharable int, keys array<long>, pair_keys array<long>, frequent int"
+    )
+
+
+def _shingles(items: DataFrame, stars: DataFrame, whole: bool) -> DataFrame:
+    """The shingles of every item, or those of its extended prefix, beside its group.
+
+    ``needs`` tells how many of them any linked set has as well. ``set`` tells the
+    texts of a repeated doc_id apart.
+    """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, numbers)
-                rows.append((doc_id, len(shingles), *_keys_of(shingles, common.value)))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "keys", "pair_keys", "frequent"])
+                part, needs = (shingles, _least_shared(len(shingles))) if whole else _extended_prefix(shingles)
+                name = xxhash.xxh64_intdigest(shingles.tobytes()) >> 1
+                rows.append((doc_id, name, len(shingles), needs, part.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "set", "size", "needs", "shingles"])
+
+    listing = items.mapInPandas(listed, "doc_id long, set long, size int, needs int, shingles array<long>")
+    return listing.join(stars.select("doc_id", "group"), "doc_id")
 
-    return items.mapInPandas(
-        keys, "doc_id long, size int, keys array<long>, pair_keys array<long>, frequent int"
-    )
 
+def _held_outside(sets: DataFrame) -> DataFrame:
+    """One row for every shingle of a set that several groups hold, with their number."""
+    rows = sets.select("doc_id", "set", "size", "needs", F.explode("shingles").alias("shingle"))
+    held = sets.select("group", F.explode("shingles").alias("shingle")).distinct()
+    several = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return rows.join(several, "shingle")
 
-def _keys_of(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+
+def _keys_of(shingles: np.ndarray, frequent: np.ndarray, alone: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
     """Keys of the rare shingles of the prefix, keys of pairs of frequent ones, and their number.
 
     In an order with rare shingles first, two linked sets have their first
     common shingle in the prefix of length ``n - least_shared(n) + 1``. If it is
     frequent, all common ones are, and the first two lie in a prefix longer by one.
+    ``shingles`` come in the common order. The set has ``alone`` more that no other
+    group holds; they are the rarest, and no use as keys.
     """
     is_frequent = np.isin(shingles, frequent, assume_unique=True)
     rare, common = shingles[~is_frequent], shingles[is_frequent]
-    prefix = len(shingles) - _least_shared(len(shingles)) + 1
+    size = len(shingles) + alone
+    prefix = size - _least_shared(size) + 1 - alone
     pairs = np.empty(0, np.uint64)
     if len(rare) < prefix:
         first = common[: prefix + 1 - len(rare)]
@@ -470,42 +505,30 @@ def _centre_pairs(keys: DataFrame) -> DataFrame:
     )
 
 
-def _member_pairs(undecided: DataFrame, keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of members of undecided centres that share a key and may still link.
+def _member_links(undecided: DataFrame, keys: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links (u, v) that connect the members of undecided pairs of centres.
 
-    Members are connected to their centre, so centres with one label have none to
-    compare. The others first meet key by key, and only members with such a key follow.
+    All members of centres that hang together meet, and enough of their links to
+    connect each component leave the task.
     """
-    for side in "ab":
-        label = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-        undecided = undecided.join(label, side, "left")
-    apart = undecided.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
-    centres = apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct()
-    members = keys.join(centres, "centre", "left_semi").select("key", "centre", "doc_id", "radius")
-    held = members.groupBy("key", "centre").agg(F.max("radius").alias("reach"))
-
-    def sided(rows: DataFrame, side: str) -> DataFrame:
-        own = {"centre": side}
-        return rows.select("key", *(F.col(c).alias(own.get(c, f"{c}_{side}")) for c in rows.columns if c != "key"))
-
-    def within(one: str, two: str) -> F.Column:
-        return F.col("distance") - F.col(one) - F.col(two) <= FARTHEST + 1e-9
-
-    return (
-        sided(held, "a")
-        .join(sided(held, "b"), "key")
-        .where("a < b")
-        .join(apart.select("a", "b", "distance"), ["a", "b"])
-        .where(within("reach_a", "reach_b"))
-        .join(sided(members, "a"), ["key", "a"])
-        .where(within("radius_a", "reach_b"))
-        .join(sided(members, "b"), ["key", "b"])
-        .where(within("radius_a", "radius_b"))
-        .select(
-            F.col("doc_id_a").alias("a"),
-            F.col("doc_id_b").alias("b"),
-            F.lit(0.0).alias("reach_a"),
-            F.lit(0.0).alias("reach_b"),
-        )
-        .distinct()
+    clusters = scratch.store(connected_components(undecided, scratch), "clusters")
+    members = (
+        keys.select("doc_id", "centre").distinct()
+        .join(clusters, F.col("centre") == F.col("node"))
+        .select("doc_id", F.col("label").alias("cluster"))
     )
+    weights = items.groupBy("doc_id").agg((F.sum(F.octet_length("text")) + DOCUMENT_BYTES).alias("weight"))
+    members = members.join(weights, "doc_id").withColumn("node", F.col("doc_id"))
+
+    def linked(room: pd.DataFrame) -> pd.DataFrame:
+        numbers = WordNumbers()
+        found = [pd.DataFrame({"u": [], "v": []}, dtype="int64")]
+        for _, meeting in room.groupby("meeting", sort=False):
+            ids = meeting["doc_id"].to_numpy(np.int64)
+            first = components_of(links_between([shingle_set(t, numbers) for t in meeting["text"]], LINK_PARTS))
+            moved = first != np.arange(len(ids))
+            found.append(pd.DataFrame({"u": ids[moved], "v": ids[first[moved]]}))
+        return pd.concat(found)
+
+    dealt = meetings(scratch.store(members, "dealt"))
+    return items.join(dealt, "doc_id").groupBy("room").applyInPandas(linked, "u long, v long")

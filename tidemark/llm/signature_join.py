@@ -181,14 +181,22 @@ def _near(classes: DataFrame, scratch: Scratch) -> DataFrame:
 
 # ----------------------------------------------------------------- confirmed links
 def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links (u, v) between classes of one cluster, enough to connect their components.
-
-    A cluster is dealt into blocks by its size, and every two blocks meet once.
-    """
+    """Links (u, v) between classes of one cluster, enough to connect their components."""
     weight = F.col("bytes") + F.lit(DOCUMENT_BYTES)
     members = classes.join(clusters, "node").select(
-        "node", "first_id", "high", weight.alias("weight"), F.col("label").alias("cluster")
+        F.col("first_id").alias("doc_id"), "node", "high", weight.alias("weight"), F.col("label").alias("cluster")
     )
+    return docs.join(meetings(members), "doc_id").groupBy("room").applyInPandas(_linked, "u long, v long")
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Let all members of a cluster meet, in groups of bounded size.
+
+    A cluster is dealt into blocks by the sum of its members' ``weight`` in bytes, and
+    every two blocks meet once. Returns a row of ``members`` (``node``, ``cluster``,
+    ``weight`` and others) for each ``meeting`` it takes part in and its ``room``,
+    which holds several small meetings.
+    """
     blocks = members.groupBy("cluster").agg(
         F.sum("weight").alias("sum"), F.ceil(F.sum("weight") / BLOCK_BYTES).alias("blocks")
     )
@@ -200,22 +208,13 @@ def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> Data
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("own"))
     ))
-    meetings = (
+    return (
         members.join(blocks.drop("sum"), "cluster")
         .withColumn("own", own)
         .withColumn("other", other)
-        .select(
-            F.col("first_id").alias("doc_id"),
-            "node",
-            "high",
-            F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-        )
-    )
-    return (
-        docs.join(meetings, "doc_id")
+        .withColumn("meeting", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")))
         .withColumn("room", F.pmod("meeting", F.lit(rooms)))
-        .groupBy("room")
-        .applyInPandas(_linked, "u long, v long")
+        .drop("cluster", "weight", "blocks", "own", "other")
     )
 
 
@@ -241,8 +240,11 @@ def _linked(room: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"u": [], "v": []}, dtype="int64")
 
 
-def links_between(sets: list[np.ndarray]) -> np.ndarray:
-    """Which of the sets link with which, as a square table."""
+def links_between(sets: list[np.ndarray], parts: int = LINK_PARTS) -> np.ndarray:
+    """Which of the sets link with which, as a square table.
+
+    Two sets link when LINK_WHOLE * intersection >= parts * union.
+    """
     sizes = np.array([len(s) for s in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
     everything = np.concatenate(sets)
@@ -263,7 +265,7 @@ def links_between(sets: list[np.ndarray]) -> np.ndarray:
             common += holds @ holds.T
     # Row by row, since whole numbers of full width would double the memory.
     return np.array([
-        row.astype(np.int64) * (LINK_WHOLE + LINK_PARTS) >= (size + sizes) * LINK_PARTS
+        row.astype(np.int64) * (LINK_WHOLE + parts) >= (size + sizes) * parts
         for size, row in zip(sizes, common)
     ])
 
