@@ -42,7 +42,7 @@ SHINGLE_WORDS = 5
 # Two sets link when LINK_PARTS * union <= LINK_WHOLE * intersection.
 LINK_PARTS, LINK_WHOLE = 75, 100
 FARTHEST = 1 - LINK_PARTS / LINK_WHOLE
-# A shingle held by the members of more centres than this is frequent and indexed in pairs.
+# A shingle held by more groups than this is frequent and indexed in pairs.
 FREQUENT_CENTRES = 16
 # Independent minimal hashes through which near copies find their centre.
 GATHERING_KEYS = 4
@@ -347,7 +347,11 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
                 total.append(len(both) - common)
             yield batch.drop(columns=["text_a", "text_b"]).assign(shared=shared, total=total)
 
-    texts = [items.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
+    # Pairs are few, so most texts need not move.
+    texts = [
+        items.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")).join(pairs.select(s), s, "left_semi")
+        for s in "ab"
+    ]
     joined = pairs.join(texts[0], "a").join(texts[1], "b")
     columns = [f for f in joined.schema if not f.name.startswith("text_")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
