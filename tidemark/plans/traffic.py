@@ -258,48 +258,35 @@ def duplicate_transactions(events: DataFrame) -> DataFrame:
 def conversion_funnel(events: DataFrame, steps: list[str] = FUNNEL_STEPS) -> DataFrame:
     """Sessions per date reaching each ordered step, each strictly after the previous one.
 
-    Step k is found by joining the sessions that reached step k-1 with only
-    the rows named step k, so each step shuffles just its own events.
+    The rows of the steps are read once in order of time, which carries along when
+    their session reached each step so far. A task sorts a few inputs, however many
+    steps there are.
     """
     keyed = events.where(_both_ids())
     sessions = keyed.groupBy(*SESSION).agg(
         F.min(F.struct(F.col("event_timestamp").isNull().alias("_n"), "event_timestamp", "event_date")).alias("_first")
     ).select(*SESSION, F.col("_first.event_date").alias("event_date"))
-    reached = (
-        keyed.where(F.col("event_name") == F.lit(steps[0]))
-        .groupBy(*SESSION)
-        .agg(F.min("event_timestamp").alias("_t"))
-        .where(F.col("_t").isNotNull())
-    )
-    reached_by_step = [reached.select(*SESSION, F.lit(1).alias("step_number"))]
-    for number, name in enumerate(steps[1:], start=2):
-        reached = (
-            keyed.where(F.col("event_name") == F.lit(name))
-            .select(*SESSION, F.col("event_timestamp").alias("_ts"))
-            .join(reached, SESSION)
-            .where(F.col("_ts") > F.col("_t"))
-            .groupBy(*SESSION)
-            .agg(F.min("_ts").alias("_t"))
-        )
-        reached_by_step.append(reached.select(*SESSION, F.lit(number).alias("step_number")))
-    hits = reached_by_step[0]
-    for more in reached_by_step[1:]:
-        hits = hits.unionByName(more)
-    counts = hits.join(sessions, SESSION).groupBy("event_date", "step_number").agg(
-        F.count(F.lit(1)).alias("sessions")
+    time = F.col("event_timestamp")
+    so_far = Window.partitionBy(*SESSION).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = keyed.where(F.col("event_name").isin(steps) & time.isNotNull()).select(*SESSION, "event_name", time)
+    for number, name in enumerate(steps, start=1):
+        here = F.col("event_name") == F.lit(name)
+        if number > 1:
+            here = here & (time > F.col(f"_t{number - 1}"))
+        rows = rows.withColumn(f"_t{number}", F.min(F.when(here, time)).over(so_far))
+    reached = sum(F.col(f"_t{number}").isNotNull().cast("int") for number in range(1, len(steps) + 1))
+    furthest = rows.groupBy(*SESSION).agg(F.max(reached).alias("reached"))
+    numbers = range(1, len(steps) + 1)
+    per_date = sessions.join(furthest, SESSION, "left").groupBy("event_date").agg(
+        *[F.count_if(F.col("reached") >= number).alias(f"_s{number}") for number in numbers]
     )
-    names = F.array(*[F.lit(s) for s in steps])
-    grid = (
-        sessions.select("event_date")
-        .distinct()
-        .select("event_date", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))).alias("step_number"))
-    )
-    return grid.join(counts, ["event_date", "step_number"], "left").select(
-        "event_date",
-        "step_number",
-        F.element_at(names, F.col("step_number")).alias("event_name"),
-        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+    found = F.array(
+        *[
+            F.struct(F.lit(number).alias("step_number"), F.lit(name).alias("event_name"), F.col(f"_s{number}").alias("sessions"))
+            for number, name in zip(numbers, steps)
+        ]
     )
+    return per_date.select("event_date", F.inline(found))
 
 
 def session_rollup(events: DataFrame) -> DataFrame:
