@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.compare import normalized
+from tests.rows import event, write_exports
+from tidemark.plans import refresh as R
+from tidemark.plans.tables import open_table
 from tidemark.plans.traffic import conversion_funnel
+from tidemark.sources.schemas import EVENT_KEY, MART_COLUMNS
 
 D = dt.date(2026, 3, 31)
 DAY = 86_400_000_000
@@ -27,3 +32,21 @@ def test_funnel_joins_do_not_grow_with_its_steps(spark):
     backwards = conversion_funnel(events, list("eda"))
     assert [r.sessions for r in backwards.orderBy("step_number").collect()] == [1, 0, 0]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_a_rebuild_moves_the_events_once(spark, sf0001):
+    events = R.build_events(spark, sf0001, MART_COLUMNS, None, D, spread=True)
+    assert shuffles(events) == 1
+    plain = R.build_events(spark, sf0001, MART_COLUMNS, None, D)
+    assert normalized(events.collect()) == normalized(plain.collect())
+
+
+def test_a_refresh_counts_and_stores_every_row_once(spark):
+    # Dates far from the event times, more of them than a task keeps open.
+    days = [(D - dt.timedelta(days=n)).strftime("%Y%m%d") for n in range(40)]
+    rows = [event(day, (n * 7 % 40) * DAY + k, page=f"/{k}") for n, day in enumerate(days) for k in range(3)]
+    root = write_exports(spark, [*rows, *rows, event("20270101", 5, shard=days[0])], [])
+    mart = open_table(spark, "mart")
+    report = R.rebuild_mart(spark, root, mart, D)
+    assert (report.rows_read, report.rows_left_out, len(report.dates_written)) == (241, 1, 40)
+    assert mart.read().count() == mart.read().select(*EVENT_KEY).distinct().count() == 120

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import observed, DEFAULT_AS_OF, as_date, as_datetime
 from tidemark.functions.params import repeated_param_keys
-from tidemark.operators.dedup import dedup_events
+from tidemark.operators.dedup import dedup_events, spread_by_time
 from tidemark.operators.erased import erased_ids, without_erased
 from tidemark.operators.flatten import flatten_exports, keep_window
 from tidemark.operators.sessions import session_facts
@@ -61,6 +61,7 @@ def build_events(
     include_intraday: bool = True,
     keep: Column | None = None,
     erased: DataFrame | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Flat, deduplicated events dated in ``[start, end]`` from shards in the same range.
 
@@ -68,16 +69,30 @@ def build_events(
     rows without a usable date or dated outside the window are left out and
     counted in ``observation``. One row per event key survives: daily before
     intraday, then the later load. Export rows that don't meet ``keep``, or hold one of
-    the ``erased`` ids, are as if they weren't there.
+    the ``erased`` ids, are as if they weren't there. With ``spread``, each task holds
+    a range of days and event names, ready to be stored.
     """
-    seen = as_datetime(seen_by) if seen_by is not None else None
-    daily, intraday = read_exports(spark, root, start, end, seen)
+    daily, intraday = read_exports(spark, root, start, end, as_datetime(seen_by) if seen_by is not None else None)
     if keep is not None:
         daily, intraday = daily.where(keep), intraday.where(keep)
     daily, intraday = without_erased(daily, erased), without_erased(intraday, erased)
     needed = list(dict.fromkeys(["event_date", *EVENT_KEY, *columns]))
     flat = flatten_exports(daily, intraday if include_intraday else None, needed)
-    flat = keep_window(flat, start, end, observation)
+    return _one_per_key(flat, columns, start, end, observation, stable_ties, spread)
+
+
+def _one_per_key(
+    flat: DataFrame,
+    columns: list[str],
+    start: dt.date | None,
+    end: dt.date,
+    observation: Observation | None = None,
+    stable_ties: bool = True,
+    spread: bool = False,
+) -> DataFrame:
+    """The rows of ``flat`` dated in ``[start, end]`` that win their event key."""
+    # Rows are counted after the shuffle, whose ranges are found by reading its input once more.
+    flat = keep_window(spread_by_time(flat) if spread else flat, start, end, observation)
     return dedup_events(flat, tiebreak=columns if stable_ties else None).select(*columns)
 
 
@@ -122,8 +137,8 @@ def _refresh(
 ) -> WriteReport:
     start, end = window_bounds(as_of, lookback_days)
     counts = Observation("refresh_input")
-    events = build_events(spark, root, columns, start, end, seen_by, counts, erased=erased_ids(table))
-    report = table.replace_window(events, start, end)
+    events = build_events(spark, root, columns, start, end, seen_by, counts, erased=erased_ids(table), spread=True)
+    report = table.replace_window(events, start, end, spread=True)
     metrics = observed(counts)
     report.rows_left_out = int(metrics.get("rows_left_out") or 0)
     report.rows_read = int(metrics.get("rows_read") or 0)
@@ -183,8 +198,10 @@ def rebuild_mart(
 ) -> WriteReport:
     """Overwrite the whole mart from every shard up to ``as_of``."""
     counts = Observation("rebuild_input")
-    events = build_events(spark, root, MART_COLUMNS, None, as_date(as_of), seen_by, counts, erased=erased_ids(table))
-    report = table.overwrite(events)
+    events = build_events(
+        spark, root, MART_COLUMNS, None, as_date(as_of), seen_by, counts, erased=erased_ids(table), spread=True
+    )
+    report = table.overwrite(events, spread=True)
     report.rows_left_out = int(observed(counts).get("rows_left_out") or 0)
     report.rows_read = int(observed(counts).get("rows_read") or 0)
     return report

@@ -80,8 +80,9 @@ def repair_late_dates(
     report = WriteReport([], [])
     if dates:
         near = _times(_dated(spark, root, now, erased).where(F.col("event_date").isin(dates)))
-        events = R.build_events(spark, root, MART_COLUMNS, None, now.as_of, now.seen_by, keep=near, erased=erased)
-        report = mart.replace_dates(events.where(F.col("event_date").isin(dates)), set(dates).__contains__)
+        events = R.build_events(spark, root, MART_COLUMNS, None, now.as_of, now.seen_by, keep=near, erased=erased, spread=True)
+        changed = events.where(F.col("event_date").isin(dates))
+        report = mart.replace_dates(changed, set(dates).__contains__, spread=True)
     now.keep(mart)
     return report
 

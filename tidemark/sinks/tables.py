@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tidemark.config import observed, as_date, session_conf
 
 MAX_RECORDS_PER_FILE = "2000000"
+OPEN_DATES = "16"
 
 
 @dataclasses.dataclass
@@ -124,9 +125,11 @@ class PartitionedTable:
         return df.select(*self.columns)
 
     # -- writes ------------------------------------------------------------
-    def _layout(self, df: DataFrame) -> DataFrame:
+    def _layout(self, df: DataFrame, spread: bool) -> DataFrame:
         extra = [c for c in df.columns if c == "_keep"]
         df = df.select(*self.stored_columns, *extra)
+        if spread:
+            return df
         keys: list[Column] = [F.col(self.partition_col)]
         sort: list[Column] = [F.col(self.partition_col)]
         if self.cluster_by:
@@ -143,14 +146,15 @@ class PartitionedTable:
         overwrite_mode: str,
         observation: Observation | None = None,
         keep: Column | None = None,
+        spread: bool = False,
     ) -> None:
-        """Lay out and write ``df``.
+        """Lay out and write ``df``; ``spread`` tells that it has the layout already.
 
         ``observation`` collects, after the layout shuffle (so exactly once even
         though range partitioning samples its input first), the dates written
         and the count of rows dropped by ``keep``.
         """
-        rows = self._layout(df if keep is None else df.withColumn("_keep", keep))
+        rows = self._layout(df if keep is None else df.withColumn("_keep", keep), spread)
         if observation is not None:
             dropped = F.count_if(~F.col("_keep")) if keep is not None else F.lit(0)
             rows = rows.observe(
@@ -165,6 +169,9 @@ class PartitionedTable:
             {
                 "spark.sql.sources.partitionOverwriteMode": overwrite_mode,
                 "spark.sql.files.maxRecordsPerFile": MAX_RECORDS_PER_FILE,
+                # A task that goes through the days in order has few dates open at a time,
+                # so its rows need not be sorted by date once more.
+                "spark.sql.maxConcurrentOutputFileWriters": OPEN_DATES if spread else "0",
             },
         ):
             rows.write.mode(mode).insertInto(self.name)
@@ -188,15 +195,16 @@ class PartitionedTable:
         )
         self.spark.catalog.dropTempView(view)
 
-    def replace_dates(self, df: DataFrame, in_scope) -> WriteReport:
+    def replace_dates(self, df: DataFrame, in_scope, spread: bool = False) -> WriteReport:
         """Make every date accepted by ``in_scope`` hold exactly ``df``'s rows for it.
 
         Dates with new rows are overwritten; dates in scope that get no row are
         emptied; dates outside the scope are untouched. ``df`` must only hold
-        rows of dates in scope.
+        rows of dates in scope. With ``spread``, its tasks hold ranges of date and
+        cluster column in order, and it is stored as it is.
         """
         written = Observation(f"written_{self.name}")
-        self._insert(df, "overwrite", "dynamic", written)
+        self._insert(df, "overwrite", "dynamic", written, spread=spread)
         metrics = observed(written)
         if "dates" not in metrics and not df.isEmpty():
             # Clearing now would take the rows just written for stale ones.
@@ -208,7 +216,7 @@ class PartitionedTable:
             self._clear(day)
         return WriteReport(dates_written=dates, dates_cleared=stale)
 
-    def replace_window(self, df: DataFrame, start: dt.date, end: dt.date) -> WriteReport:
+    def replace_window(self, df: DataFrame, start: dt.date, end: dt.date, spread: bool = False) -> WriteReport:
         """Make dates ``[start, end]`` hold exactly ``df``'s rows; other dates are untouched.
 
         Rows of ``df`` dated outside the window must have been removed upstream
@@ -217,7 +225,7 @@ class PartitionedTable:
         """
         start, end = as_date(start), as_date(end)
         in_window = F.col(self.partition_col).between(F.lit(start), F.lit(end))
-        return self.replace_dates(df.where(in_window), lambda d: start <= d <= end)
+        return self.replace_dates(df.where(in_window), lambda d: start <= d <= end, spread)
 
     def append(self, df: DataFrame, keep: Column | None = None) -> WriteReport:
         """Add rows without touching existing ones (creates partitions as needed).
@@ -233,11 +241,11 @@ class PartitionedTable:
             rows_left_out=int(metrics.get("rows_dropped") or 0),
         )
 
-    def overwrite(self, df: DataFrame) -> WriteReport:
-        """Replace the whole table with ``df``."""
+    def overwrite(self, df: DataFrame, spread: bool = False) -> WriteReport:
+        """Replace the whole table with ``df`` (``spread`` as in :meth:`replace_dates`)."""
         before = self.partitions()
         written = Observation(f"overwritten_{self.name}")
-        self._insert(df, "overwrite", "static", written)
+        self._insert(df, "overwrite", "static", written, spread=spread)
         dates = sorted(observed(written).get("dates") or [])
         gone = [d for d in before if d not in set(dates)]
         for day in gone:
