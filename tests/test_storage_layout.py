@@ -6,6 +6,7 @@ import datetime as dt
 
 from tests.compare import normalized
 from tests.rows import event, write_exports
+from tidemark.plans import audit
 from tidemark.plans import refresh as R
 from tidemark.plans.tables import open_table
 from tidemark.plans.traffic import conversion_funnel
@@ -50,3 +51,16 @@ def test_a_refresh_counts_and_stores_every_row_once(spark):
     report = R.rebuild_mart(spark, root, mart, D)
     assert (report.rows_read, report.rows_left_out, len(report.dates_written)) == (241, 1, 40)
     assert mart.read().count() == mart.read().select(*EVENT_KEY).distinct().count() == 120
+
+
+def test_audit_compares_digests_of_the_exports(spark):
+    late = dt.datetime(2026, 1, 20)
+    rows = [event("20260109", 1), event("20260109", 2, loaded=late), event("20260110", 3)]
+    # The second version came too late for the schedule.
+    rows += [event("20260110", 4, page="/a"), event("20260110", 4, page="/b", loaded=late)]
+    # One key under two dates: each date's last run keeps a row of it.
+    rows += [event("20260108", 5)]
+    root = write_exports(spark, rows, [event("20260109", 5)])
+    found = audit.incremental_vs_full(spark, root, dt.date(2026, 1, 12), dt.date(2026, 1, 8))
+    assert [tuple(r)[1:] for r in found.orderBy("event_date").collect()] == [(1, 1, 0, 0, 1), (2, 2, 1, 0, 0), (2, 2, 0, 0, 1)]
+    assert shuffles(audit._keys(spark, root, D)) == 1

@@ -14,16 +14,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.config import DEFAULT_AS_OF, as_date
 from tidemark.functions.dates import MICROS_PER_DAY, parse_yyyymmdd
+from tidemark.functions.digest import row_digest
 from tidemark.operators.dedup import first_per_group
 from tidemark.operators.flatten import flatten_exports
-from tidemark.plans.refresh import build_events
 from tidemark.sources.exports import read_exports
 from tidemark.sources.schemas import EVENT_KEY, MART_COLUMNS
 
 RUN_TIME = dt.time(8, 0)
+# Sorts rows without a load time behind all others.
+NEVER = (1 << 63) - 1
 
 
 def replay_final_mart(
@@ -66,51 +69,49 @@ def replay_final_mart(
     return kept.where(F.col("_run") == last_cover).select(*MART_COLUMNS)
 
 
-def _one(cond: F.Column) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+def _keys(spark: SparkSession, root: str, last: dt.date) -> DataFrame:
+    """Every event key with its export rows up to ``last``, in the order in which they win it.
+
+    A digest stands for the content of a row, so only keys, times and digests move.
+    """
+    daily, intraday = read_exports(spark, root, None, last)
+    filed = parse_yyyymmdd("shard").alias("filed")
+    flat = flatten_exports(daily.select("*", filed), intraday.select("*", filed), MART_COLUMNS + ["filed"])
+    content = T.StructType([flat.schema[name] for name in MART_COLUMNS if name not in EVENT_KEY])
+    row = F.struct(
+        "_priority",
+        F.coalesce(-F.unix_micros("loaded_at"), F.lit(NEVER)).alias("load"),
+        F.xxhash64(*MART_COLUMNS).alias("tie"),
+        "event_date",
+        "filed",
+        row_digest(content).alias("content"),
+    )
+    rows = flat.where(F.col("event_date") <= F.lit(last)).select(*EVENT_KEY, row.alias("row"))
+    return rows.groupBy(*EVENT_KEY).agg(F.sort_array(F.collect_set("row")).alias("rows"))
 
 
-def compare_marts(incremental: DataFrame, full: DataFrame) -> DataFrame:
-    """Per date: row counts, keys missing from or extra in the incremental mart, changed rows.
+def _left_by_schedule(first: dt.date, last: dt.date, lookback_days: int, at: dt.time = RUN_TIME) -> F.Column:
+    """Those of a key's ``rows`` that daily runs ``first..last`` leave in the mart.
 
-    Keys are matched NULL-safely; a key in both whose other columns differ
-    (its date included) is a changed row, counted under the rebuild's date.
+    Each date keeps what the last run covering it chose, so a key whose rows differ in
+    their date may stay under several.
     """
-    others = [c for c in MART_COLUMNS if c not in EVENT_KEY]
-    inc = incremental.select(*EVENT_KEY, F.struct(*others).alias("_inc"))
-    ful = full.select(
-        *[F.col(k).alias(f"_f_{k}") for k in EVENT_KEY], F.struct(*others).alias("_full")
-    )
-    on = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in EVENT_KEY]
-    both = inc.join(ful, on, "full")
-    has_inc, has_full = F.col("_inc").isNotNull(), F.col("_full").isNotNull()
-    changed = has_inc & has_full & ~F.col("_inc").eqNullSafe(F.col("_full"))
-    sides = F.array(
-        F.struct(
-            F.col("_inc.event_date").alias("d"),
-            _one(has_inc).alias("inc"),
-            F.lit(0).alias("full"),
-            F.lit(0).alias("missing"),
-            _one(has_inc & ~has_full).alias("extra"),
-            F.lit(0).alias("changed"),
-        ),
-        F.struct(
-            F.col("_full.event_date").alias("d"),
-            F.lit(0).alias("inc"),
-            _one(has_full).alias("full"),
-            _one(has_full & ~has_inc).alias("missing"),
-            F.lit(0).alias("extra"),
-            _one(changed).alias("changed"),
-        ),
-    )
-    parts = both.select(F.inline(sides)).where(F.col("d").isNotNull())
-    return parts.groupBy(F.col("d").alias("event_date")).agg(
-        F.sum("inc").cast("long").alias("incremental_rows"),
-        F.sum("full").cast("long").alias("full_rows"),
-        F.sum("missing").cast("long").alias("missing_keys"),
-        F.sum("extra").cast("long").alias("extra_keys"),
-        F.sum("changed").cast("long").alias("changed_rows"),
-    )
+    at_micros = (at.hour * 3600 + at.minute * 60 + at.second) * 1_000_000
+
+    def chosen(day: F.Column) -> F.Column:
+        run = F.least(F.date_add(day, lookback_days), F.lit(last))
+        start = F.date_sub(run, lookback_days)
+        seen_by = F.unix_date(run).cast("long") * F.lit(MICROS_PER_DAY) + F.lit(at_micros)
+
+        def read(row: F.Column) -> F.Column:
+            loaded = (row["load"] < F.lit(NEVER)) & (-row["load"] <= seen_by)
+            return row["event_date"].between(start, run) & row["filed"].between(start, run) & loaded
+
+        winner = F.get(F.filter("rows", read), F.lit(0))
+        return F.when((winner["event_date"] == day) & (run >= F.lit(first)), winner)
+
+    days = F.array_distinct(F.col("rows.event_date"))
+    return F.filter(F.transform(days, chosen), lambda row: row.isNotNull())
 
 
 def incremental_vs_full(
@@ -120,7 +121,26 @@ def incremental_vs_full(
     first: dt.date = dt.date(2026, 1, 1),
     lookback_days: int = 3,
 ) -> DataFrame:
-    """Compare what the daily schedule kept with a full rebuild, per date."""
-    incremental = replay_final_mart(spark, root, first, as_of, lookback_days)
-    full = build_events(spark, root, MART_COLUMNS, None, as_date(as_of))
-    return compare_marts(incremental, full)
+    """Compare what the daily schedule kept with a full rebuild, per date.
+
+    Row counts, keys missing from or extra in the incremental mart, and changed rows: keys
+    in both whose other columns differ (the date included), counted under the rebuild's
+    date. Both marts choose among the same rows of a key, so one grouping serves both.
+    """
+    first, last = as_date(first), as_date(as_of)
+    keys = _keys(spark, root, last).select(
+        F.get("rows", F.lit(0)).alias("full"), _left_by_schedule(first, last, lookback_days).alias("kept")
+    )
+    differs = F.exists("kept", lambda row: row["content"] != F.col("full.content"))
+
+    def counted(day: F.Column, **counts: F.Column) -> F.Column:
+        names = ("incremental_rows", "full_rows", "missing_keys", "extra_keys", "changed_rows")
+        return F.struct(day.alias("event_date"), *[counts.get(name, F.lit(False)).cast("long").alias(name) for name in names])
+
+    rebuilt = counted(
+        F.col("full.event_date"), full_rows=F.lit(True), missing_keys=F.size("kept") == 0, changed_rows=differs
+    )
+    # The rebuild reads all that the runs read, so it lacks none of their keys.
+    kept = F.transform("kept", lambda row: counted(row["event_date"], incremental_rows=F.lit(True)))
+    parts = keys.select(F.inline(F.concat(F.array(rebuilt), kept)))
+    return parts.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])

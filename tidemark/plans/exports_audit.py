@@ -8,10 +8,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_SNAPSHOT_TIME, as_date, as_datetime, fresh_location
 from tidemark.functions.dates import parse_yyyymmdd, shard_of, ts_literal, utc_date
+from tidemark.functions.digest import row_digest
 from tidemark.functions.params import param_slot, repeated_param_keys
 from tidemark.sinks.scratch import stored
 from tidemark.sources.exports import read_daily, read_raw_exports
@@ -105,21 +105,6 @@ def export_reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
-def _plain(value: F.Column, kind: T.DataType) -> F.Column:
-    """A value whose JSON text is equal exactly when the values are.
-
-    JSON cuts timestamps to milliseconds and tells 0.0 from -0.0.
-    """
-    if isinstance(kind, T.StructType):
-        fields = [_plain(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda element: _plain(element, kind.elementType))
-    if isinstance(kind, (T.DoubleType, T.FloatType)):
-        return value + F.lit(0.0)
-    return F.unix_micros(value) if isinstance(kind, T.TimestampType) else value
-
-
 def raw_duplicate_profile(raw: DataFrame) -> DataFrame:
     """Per export and shard: rows, distinct whole rows, distinct keys, copies and conflicts.
 
@@ -127,8 +112,7 @@ def raw_duplicate_profile(raw: DataFrame) -> DataFrame:
     keys, then shards. A digest stands for the whole row, so tasks hold and
     exchange narrow rows however long the parameter lists are.
     """
-    plain = [_plain(F.col(f.name), f.dataType).alias(f.name) for f in EXPORT_SCHEMA.fields]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*plain), {"ignoreNullFields": "false"}), 256))
+    digest = row_digest(EXPORT_SCHEMA)
     whole = (
         raw.select("export", "shard", *EVENT_KEY, digest.alias("_row"))
         .groupBy("export", "shard", *EVENT_KEY, "_row")
