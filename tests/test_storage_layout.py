@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.compare import normalized
 from tests.rows import event, write_exports
-from tidemark.plans import audit
+from tidemark.plans import audit, marts
 from tidemark.plans import refresh as R
 from tidemark.plans.tables import open_table
 from tidemark.plans.traffic import conversion_funnel
@@ -64,3 +64,13 @@ def test_audit_compares_digests_of_the_exports(spark):
     found = audit.incremental_vs_full(spark, root, dt.date(2026, 1, 12), dt.date(2026, 1, 8))
     assert [tuple(r)[1:] for r in found.orderBy("event_date").collect()] == [(1, 1, 0, 0, 1), (2, 2, 1, 0, 0), (2, 2, 0, 0, 1)]
     assert shuffles(audit._keys(spark, root, D)) == 1
+
+
+def test_a_replay_reads_the_exports_once(spark, monkeypatch):
+    root = write_exports(spark, [event("20260109", 1), event("20260110", 2)], [])
+    reads = []
+    read = R.read_exports
+    monkeypatch.setattr(R, "read_exports", lambda *args: reads.append(args) or read(*args))
+    mart = marts.replay_schedule(spark, root, dt.date(2026, 1, 8), dt.date(2026, 1, 12))
+    assert mart.count() == 2
+    assert len(reads) == 1

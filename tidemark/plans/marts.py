@@ -16,6 +16,7 @@ from tidemark.operators.erased import erased_ids
 from tidemark.operators.flatten import flatten_exports, keep_window
 from tidemark.plans import refresh as R
 from tidemark.plans.tables import open_table
+from tidemark.sinks.scratch import Scratch
 from tidemark.sinks.tables import PartitionedTable
 from tidemark.sources.exports import read_daily
 from tidemark.sources.schemas import APPEND_COLUMNS
@@ -184,13 +185,17 @@ def replay_schedule(
 
     Each run sees only rows loaded by ``at`` on its run date, as the scheduled
     job would have. Runs are idempotent, so a replay stopped part-way can be
-    restarted from any run date and ends with the same table.
+    restarted from any run date and ends with the same table. The exports are flattened
+    once and filed by shard, as every shard is read by several runs.
     """
     table = table or open_table(spark, "mart")
-    day = as_date(first)
-    while day <= as_date(last):
-        R.refresh_mart(spark, root, table, day, lookback_days, run_moment(day, at))
-        day += dt.timedelta(days=1)
+    day, last = as_date(first), as_date(last)
+    with Scratch(spark, "replay") as scratch:
+        start = day - dt.timedelta(days=lookback_days)
+        filed = R.file_events(spark, root, f"{scratch.location}/filed", start, last)
+        while day <= last:
+            R.refresh_from_filed(filed, table, day, lookback_days, run_moment(day, at))
+            day += dt.timedelta(days=1)
     return table.read()
 
 

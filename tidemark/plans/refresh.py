@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import observed, DEFAULT_AS_OF, as_date, as_datetime
+from tidemark.functions.dates import shard_of, ts_literal
 from tidemark.functions.params import repeated_param_keys
 from tidemark.operators.dedup import dedup_events, spread_by_time
 from tidemark.operators.erased import erased_ids, without_erased
@@ -165,6 +166,27 @@ def refresh_mart(
     return _refresh(spark, root, table, MART_COLUMNS, as_of, lookback_days, seen_by)
 
 
+def file_events(spark: SparkSession, root: str, location: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Store the flat rows of shards ``[start, end]`` in a folder per shard, for many refreshes of the mart.
+
+    Each of them then reads its own shards only, however the exports are stored, and
+    looks up no parameter again.
+    """
+    flat = flatten_exports(*read_exports(spark, root, start, end), ["shard", *MART_COLUMNS])
+    flat.write.partitionBy("shard").parquet(location)
+    return spark.read.schema(flat.schema).parquet(location)
+
+
+def refresh_from_filed(
+    filed: DataFrame, table: PartitionedTable, as_of: dt.date, lookback_days: int, seen_by: dt.datetime
+) -> WriteReport:
+    """:func:`refresh_mart` from the rows that :func:`file_events` stored."""
+    start, end = window_bounds(as_of, lookback_days)
+    read = F.col("shard").between(shard_of(start), shard_of(end)) & (F.col("loaded_at") <= ts_literal(as_datetime(seen_by)))
+    flat = without_erased(filed.where(read), erased_ids(table)).drop("shard")
+    return table.replace_window(_one_per_key(flat, MART_COLUMNS, start, end, spread=True), start, end, spread=True)
+
+
 def refresh_staging(
     spark: SparkSession,
     root: str,
