@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from math import exp
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tidemark.llm import piece_sampling as ps
+from tidemark.llm.words import slices
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,16 @@ def test_paths_are_drawn_by_weight(pieces):
     for path, weight in expected.items():
         share = weight / total
         assert abs(found[path] / draws - share) < 5 * (share / draws) ** 0.5 + 1e-4
+
+
+def test_memory_stays_small_for_texts_of_many_different_words(pieces):
+    # Words made up for the test.
+    letters = np.random.default_rng(0).choice(list("abcdefghij "), size=(256, 4096))
+    docs = pd.DataFrame({"doc_id": range(256), "text": ["".join(row) for row in letters]})
+    sampler = ps._Sampler(pieces, 0)
+    tracemalloc.start()
+    for batch in slices(iter([docs]), most=ps.SLICE_BYTES):
+        sampler.segment(batch["doc_id"], batch["text"])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 150e6

@@ -32,7 +32,7 @@ STRETCH = re.compile(r"\n| *[^ \n]+| +")
 # Stretches drawn together.
 BLOCK = 1 << 14
 # Text bytes sampled at once; the lattice takes a few hundred times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Log weight of a single byte, for characters without a piece of their own.
 BYTE_WEIGHT = -20.0
 
