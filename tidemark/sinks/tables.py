@@ -9,7 +9,8 @@ partition metadata instead of a scan.
 Writes are range-partitioned by (date, cluster column, event time) and sorted
 within tasks by (date, cluster column): every date is spread over as many
 tasks as its size needs, the heaviest cluster value included, and each file
-holds a narrow range of the cluster column so Parquet statistics can skip it.
+holds a narrow range of the cluster column so Parquet statistics can skip it. Rows that
+come in such ranges already are stored as they are.
 """
 
 from __future__ import annotations
