@@ -73,3 +73,25 @@ def test_memory_stays_small_for_texts_of_many_different_words(pieces):
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 150e6
+
+
+def test_known_words_are_not_laid_out_again(pieces, monkeypatch):
+    laid_out = []
+    edges = ps._Sampler._edges
+
+    def counted(self, codes, after):
+        laid_out.append(len(codes))
+        return edges(self, codes, after)
+
+    monkeypatch.setattr(ps._Sampler, "_edges", counted)
+    keys, texts = pd.Series([1, 2]), pd.Series(["the same words", "words the same"])
+    sampler = ps._Sampler(pieces, 0)
+    first = sampler.segment(keys, texts)
+    again = sampler.segment(keys, texts)
+    assert laid_out == [len(" the same words")]
+    # A lattice that is full starts anew and gives the same pieces.
+    monkeypatch.setattr(ps, "REMEMBERED_POSITIONS", 0)
+    anew = sampler.segment(keys, texts)
+    assert len(laid_out) == 2
+    for one, two, three in zip(first, again, anew):
+        assert one.tolist() == two.tolist() == three.tolist()

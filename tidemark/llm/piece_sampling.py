@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 from math import log
 
 import numpy as np
@@ -31,8 +33,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 STRETCH = re.compile(r"\n| *[^ \n]+| +")
 # Stretches drawn together.
 BLOCK = 1 << 14
-# Text bytes sampled at once; the lattice takes a few hundred times as much memory.
+# Text bytes sampled at once; the lattice of new stretches takes a few hundred times as much memory.
 SLICE_BYTES = 1 << 18
+# Positions of the lattice kept for later slices, which bounds its memory.
+REMEMBERED_POSITIONS = 1 << 20
 # Log weight of a single byte, for characters without a piece of their own.
 BYTE_WEIGHT = -20.0
 
@@ -45,6 +49,11 @@ class Pieces:
     byte_ids: tuple[int, ...]
     contents: tuple[bytes, ...]
 
+    @cached_property
+    def tree(self) -> _Tree:
+        """Built once in every process that draws pieces."""
+        return _Tree(self.weights)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation, without the space put before it."""
         return b"".join(map(self.contents.__getitem__, ids.tolist())).decode()[1:]
@@ -127,28 +136,63 @@ def sampled_pieces_report(spark: SparkSession, root: str, seed: int = 0) -> Data
     )
 
 
+class _Tree:
+    """The characters of all pieces as a tree: a node and a character lead to a node.
+
+    Each node has a row of cells from its lowest to its highest next character. The
+    rows lie side by side, so a step is a look into one cell.
+    """
+
+    def __init__(self, weights: dict[str, tuple[int, float]]):
+        nodes = {"": 0}
+        for piece in weights:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = sorted((nodes[part[:-1]], ord(part[-1]), node) for part, node in nodes.items() if part)
+        parent, code, node = np.array(steps, np.int64).T
+        heads = np.flatnonzero(np.diff(parent, prepend=-1))
+        widths = code[np.append(heads[1:], len(code)) - 1] - code[heads] + 1
+        # The first and the last cell belong to no node.
+        self.row = np.zeros(len(nodes), np.int64)
+        self.row[parent[heads]] = 1 + np.cumsum(widths) - widths - code[heads]
+        self.holder = np.full(widths.sum() + 2, -1, np.int32)
+        self.holder[self.row[parent] + code] = parent
+        self.next = np.zeros(len(self.holder), np.int32)
+        self.next[self.row[parent] + code] = node
+        self.piece = np.full(len(nodes), -1)
+        self.weight = np.zeros(len(nodes))
+        for piece, (number, weight) in weights.items():
+            self.piece[nodes[piece]], self.weight[nodes[piece]] = number, weight
+
+    def step(self, node: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes go on with their character, and where those lead."""
+        cell = self.row[node] + codes
+        goes_on = np.flatnonzero(self.holder.take(cell, mode="clip") == node)
+        return goes_on, self.next[cell[goes_on]]
+
+
+class _Numbers(dict):
+    """Numbers stretches in the order in which they are first asked for."""
+
+    def __missing__(self, stretch: str) -> int:
+        number = self[stretch] = len(self)
+        return number
+
+
 class _Sampler:
     """Draws segmentations for many texts at once.
 
     The lattices of all distinct stretches lie side by side in flat arrays, so
-    each step works on every stretch or occurrence together.
+    each step works on every stretch or occurrence together. Most stretches come
+    again in later texts, so their lattices are kept while there is room.
     """
 
     def __init__(self, pieces: Pieces, seed: int):
         self.seed = seed
         self.unknown = len(pieces.contents)
         self.byte_ids = np.array(pieces.byte_ids)
-        # A tree of the pieces' characters: (node, character) leads to a node.
-        nodes = {"": 0}
-        for piece in pieces.weights:
-            for end in range(1, len(piece) + 1):
-                nodes.setdefault(piece[:end], len(nodes))
-        steps = sorted((nodes[part[:-1]] << 21 | ord(part[-1]), node) for part, node in nodes.items() if part)
-        self.steps, self.next = np.array(steps, np.int64).T
-        self.piece = np.full(len(nodes), -1)
-        self.weight = np.zeros(len(nodes))
-        for piece, (number, weight) in pieces.weights.items():
-            self.piece[nodes[piece]], self.weight[nodes[piece]] = number, weight
+        self.tree = pieces.tree
+        self._forget()
 
     def segment(self, keys: pd.Series, texts: pd.Series) -> list[np.ndarray | None]:
         """One segmentation per text."""
@@ -161,11 +205,9 @@ class _Sampler:
             lengths.append(len(stretches) - before)
         ids, counts = np.empty(0, np.int32), np.empty(0, np.int64)
         if stretches:
-            numbers = dict.fromkeys(stretches)
-            numbers = dict(zip(numbers, range(len(numbers))))
-            which = np.fromiter(map(numbers.__getitem__, stretches), np.int64, len(stretches))
+            which = self._numbered(stretches)
             streams = self._streams(keys, np.array(lengths))
-            ids, counts = self._spelled(*self._draw(list(numbers), which, streams))
+            ids, counts = self._spelled(*self._draw(which, streams))
         ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(lengths, dtype=np.int64))]
         return [
             None if text is None else ids[first:after]
@@ -187,14 +229,12 @@ class _Sampler:
         at, node, length = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
         found = []
         while len(at):
-            step = node << 21 | codes[at + length]
-            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            goes_on = self.steps[place] == step
-            at, node, length = at[goes_on], self.next[place[goes_on]], length + 1
-            ends = self.piece[node] >= 0
+            goes_on, node = self.tree.step(node, codes[at + length])
+            at, length = at[goes_on], length + 1
+            ends = np.flatnonzero(self.tree.piece[node] >= 0)
             here = node[ends]
-            found.append((at[ends], np.full(len(here), length), self.piece[here], self.weight[here]))
-            inside = at + length < after[at]
+            found.append((at[ends], np.full(len(here), length), self.tree.piece[here], self.tree.weight[here]))
+            inside = np.flatnonzero(at + length < after[at])
             at, node = at[inside], node[inside]
         alone = np.ones(len(codes), bool)
         alone[found[0][0]] = False
@@ -203,10 +243,25 @@ class _Sampler:
         found.append((alone, ones, self.unknown + codes[alone], BYTE_WEIGHT * ones))
         return tuple(np.concatenate(column) for column in zip(*found))
 
-    def _draw(
-        self, stretches: list[str], which: np.ndarray, streams: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of every occurrence in ``which`` and how many each has."""
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        # Where each stretch starts and ends among the positions.
+        self.origin, self.last = np.empty(0, np.int64), np.empty(0, np.int64)
+        # The first edge into each position; chance, start and piece of each edge.
+        self.lattice = np.empty(0, np.int32), np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def _numbered(self, stretches: list[str]) -> np.ndarray:
+        """The number of each stretch in the lattice, which grows by those it lacks."""
+        if len(self.lattice[0]) > REMEMBERED_POSITIONS:
+            self._forget()
+        known = len(self.numbers)
+        which = np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches))
+        if len(self.numbers) > known:
+            self._grow(list(islice(self.numbers, known, None)))
+        return which
+
+    def _grow(self, stretches: list[str]) -> None:
+        """Add the lattices of new stretches."""
         sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
         codes = np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -222,16 +277,24 @@ class _Sampler:
         start, end, piece, weight = start[order], end[order], piece[order], weight[order]
         groups = np.flatnonzero(np.diff(end, prepend=-1))
         into = np.zeros(len(codes) + len(sizes), np.int64)
-        into[end[groups]] = groups
         chance = self._filtered(start, end, weight, np.cumsum(np.bincount(depth)), len(into))
 
+        positions, edges = len(self.lattice[0]), len(self.lattice[1])
+        into[end[groups]] = groups + edges
+        self.origin = np.append(self.origin, origin + positions)
+        self.last = np.append(self.last, origin + sizes + positions)
+        grown = into, chance, start + positions, piece
+        self.lattice = tuple(np.append(old, new.astype(old.dtype)) for old, new in zip(self.lattice, grown))
+
+    def _draw(self, which: np.ndarray, streams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of every occurrence in ``which`` and how many each has."""
         # Blocks of occurrences small enough for the processor's cache.
         blocks = [
             self._walked(
-                origin[which[low : low + BLOCK]],
-                (origin + sizes)[which[low : low + BLOCK]],
+                self.origin[which[low : low + BLOCK]],
+                self.last[which[low : low + BLOCK]],
                 streams[low : low + BLOCK],
-                (into, chance, start, piece),
+                self.lattice,
             )
             for low in range(0, len(which), BLOCK)
         ]
