@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import fresh_location
+from tidemark.config import fresh_location, session_conf
 from tidemark.llm import packed
-from tidemark.llm.words import WordNumbers, runs_of, slices
+from tidemark.llm.words import SMALL_BATCHES, runs_of, slices, word_numbers
 from tidemark.sinks.scratch import Scratch, stored
 
 WINDOW_WORDS = 50
@@ -43,7 +43,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     make others lose any. Words are compared as they are, case included.
     """
     spark = docs.sparkSession
-    with Scratch(spark, "repeated-passages") as scratch:
+    with Scratch(spark, "repeated-passages") as scratch, session_conf(spark, SMALL_BATCHES):
         return stored(_passages(_hashed(docs), scratch), fresh_location(spark, "repeated-passages"))
 
 
@@ -80,7 +80,7 @@ def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
     stored by document first and cross the network only once.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    with Scratch(spark, "kept-words") as scratch:
+    with Scratch(spark, "kept-words") as scratch, session_conf(spark, SMALL_BATCHES):
         parts = packed.bucket_count(docs, of_bytes=PART_BYTES)
         texts = scratch.store_by(_hashed(docs), "texts", KEY, parts)
         passages = scratch.store(_passages(texts, scratch), "passages")
@@ -128,9 +128,9 @@ def _cut(text: str, bounds: np.ndarray) -> str:
 class _Slice:
     """The words of several documents in a row, smallest doc_id first."""
 
-    def __init__(self, batch: pd.DataFrame, numbers: WordNumbers):
+    def __init__(self, batch: pd.DataFrame):
         batch = batch.sort_values(KEY)
-        words = [numbers.of(text.encode().split()) for text in batch["text"]]
+        words = [word_numbers(text.encode()) for text in batch["text"]]
         self.batch = batch
         self.words = np.concatenate(words)
         self.lengths = np.array([len(w) for w in words])
@@ -178,9 +178,8 @@ def _block_hits(texts: DataFrame, buckets: int) -> DataFrame:
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        numbers = WordNumbers()
         for batch in slices(batches):
-            part = _Slice(batch, numbers)
+            part = _Slice(batch)
             places = part.windows(BLOCK_WORDS)
             places = places[part.lengths[part.doc[places]] >= WINDOW_WORDS]
             if len(places) == 0:
@@ -239,9 +238,8 @@ def _repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        numbers = WordNumbers()
         for batch in slices(batches):
-            part = _Slice(batch, numbers)
+            part = _Slice(batch)
             near = np.zeros(len(part.words), bool)
             for start, hits in zip(part.starts, part.batch["hits"]):
                 for first, after in np.frombuffer(hits, np.int32).reshape(-1, 2):
