@@ -128,3 +128,17 @@ def test_key_pairs_cover_frequent_shingles():
     assert (len(keys), len(pairs), frequent) == (3, 0, 0)
     keys, pairs, frequent = nd._keys_of(shingles, shingles)
     assert (len(keys), len(pairs), frequent) == (0, 6, 10)
+
+
+def test_groups_travel_with_their_shingles():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    shingles = rng.integers(0, 1 << 63, 500).astype(np.uint64)
+    groups = rng.integers(-(1 << 62), 1 << 62, 500)
+    found = {}
+    for _, codes, steps in nd._with_groups(shingles, np.arange(500), groups, 7):
+        third = len(codes) // 3
+        _, _, places = nd.packed.unpack([(codes[:third], steps)])
+        found |= dict(zip(places.tolist(), nd._joined(codes[third:]).tolist()))
+    assert [found[place] for place in range(500)] == groups.tolist()

@@ -31,10 +31,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import fresh_location
+from tidemark.config import fresh_location, session_conf
 from tidemark.llm import packed
 from tidemark.llm.signature_join import DOCUMENT_BYTES, components_of, links_between, meetings
-from tidemark.llm.words import WordNumbers, mixed, runs_of, slices
+from tidemark.llm.words import SMALL_BATCHES, distinct, mixed, runs_of, slices, word_numbers
 from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import Scratch, stored
 
@@ -63,7 +63,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with Scratch(spark, "near-duplicates") as scratch:
+    with Scratch(spark, "near-duplicates") as scratch, session_conf(spark, SMALL_BATCHES):
         sets = scratch.store(
             docs.mapInPandas(_fingerprints, "doc_id long, n_shingles long, high long, low long"),
             "fingerprints",
@@ -95,18 +95,17 @@ def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ shingle sets
-def shingle_set(text: str | None, numbers: WordNumbers) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of a text as sorted numbers."""
     if text is None:
         return np.empty(0, np.uint64)
-    words = numbers.of(text.encode().lower().split())
-    return np.unique(runs_of(words, min(SHINGLE_WORDS, len(words)) or SHINGLE_WORDS))
+    words = word_numbers(text.encode().lower())
+    return distinct(runs_of(words, min(SHINGLE_WORDS, len(words)) or SHINGLE_WORDS))
 
 
 def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    numbers = WordNumbers()
     for batch in slices(batches):
-        sets = [shingle_set(text, numbers) for text in batch["text"]]
+        sets = [shingle_set(text) for text in batch["text"]]
         digests = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
         halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
         sizes = np.array([len(s) for s in sets])
@@ -139,12 +138,11 @@ def _promising(docs: DataFrame, buckets: int) -> DataFrame:
     """Documents that share enough of their extended prefix with other documents."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        numbers = WordNumbers()
         for batch in slices(batches):
             batch = batch.dropna().sort_values("doc_id", ignore_index=True)
             prefixes, ids, needs, seen = [], [], [], set()
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text, numbers)
+                shingles = shingle_set(text)
                 digest = xxhash.xxh3_128_digest(shingles.tobytes())
                 if len(shingles) == 0 or digest in seen:
                     continue
@@ -231,17 +229,10 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         gather(_gathered(items, number), number)
     stars = stars_of(near)
     indexed = scratch.store(_indexed(items, stars, scratch), "indexed")
-    # Sets that meet in a pair of frequent shingles have no rare one in common.
-    index = scratch.store(
-        indexed.select("doc_id", "size", "sharable", F.explode("keys").alias("key")).unionByName(
-            indexed.select("doc_id", "size", F.col("frequent").alias("sharable"), F.explode("pair_keys").alias("key"))
-        ),
-        "index",
-    )
     for number in range(GATHERING_ROUNDS, GATHERING_ROUNDS + KEY_ROUNDS):
-        gather(_gathered_by_key(index.join(stars, "doc_id"), number), number)
+        gather(_gathered_by_key(_placed(indexed, stars), number), number)
         stars = stars_of(near)
-    placed = index.join(stars, "doc_id")
+    placed = _placed(indexed, stars)
     several = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one != two")
     keys = scratch.store(placed.join(several, "key", "left_semi"), "keys")
     found = near.select(F.col("a").alias("u"), F.col("b").alias("v"))
@@ -285,9 +276,8 @@ def _signatures(items: DataFrame) -> DataFrame:
     """Set size and parities of every item."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
         for batch in slices(batches):
-            sets = [shingle_set(text, numbers) for text in batch["text"]]
+            sets = [shingle_set(text) for text in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
@@ -328,12 +318,11 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Exact size of the intersection and union of each pair of items (``a``, ``b``)."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
         last: dict[str, tuple] = {"text_a": (None, None), "text_b": (None, None)}
 
         def of(side: str, text: str) -> np.ndarray:
             if last[side][0] != text:
-                last[side] = (text, shingle_set(text, numbers))
+                last[side] = (text, shingle_set(text))
             return last[side][1]
 
         for batch in batches:
@@ -366,11 +355,10 @@ def _gathered(items: DataFrame, number: int) -> DataFrame:
     turns = mixed(np.arange(1, GATHERING_KEYS + 1, dtype=np.uint64) + np.uint64(number * GATHERING_KEYS))
 
     def minimal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
         for batch in slices(batches):
             keys = []
             for text in batch["text"]:
-                shingles = shingle_set(text, numbers)
+                shingles = shingle_set(text)
                 lows = [mixed(shingles ^ turn).min() ^ turn for turn in turns]
                 keys.append(np.array(lows, np.uint64).view(np.int64))
             yield pd.DataFrame({"a": batch["doc_id"], "keys": keys})
@@ -398,64 +386,104 @@ def _indexed(items: DataFrame, stars: DataFrame, scratch: Scratch) -> DataFrame:
     """Index keys of every item that may link with another group.
 
     Beside them stand its set size, how many of its shingles other groups hold
-    (``sharable``) and how many of those are frequent.
+    (``sharable``) and how many of those are frequent. Buckets count the groups that
+    hold a shingle. Two shingles taken for one there get the same count in every
+    set, so linked sets still order their shingles alike.
     """
-    # A part of the shingles is enough to sort out most items.
-    parts = scratch.store(_shingles(items, stars, whole=False), "prefixes")
-    outgoing = _held_outside(parts).groupBy("doc_id", "set", "needs").count().where("count >= needs")
-    outgoing = scratch.store(items.join(outgoing, "doc_id", "left_semi"), "outgoing")
-    sets = scratch.store(_shingles(outgoing, stars, whole=True), "sets")
-    shared = (
-        _held_outside(sets)
-        .groupBy("doc_id", "set", "size", "needs")
-        .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
-        .where(F.size("shared") >= F.col("needs"))
-        .select("doc_id", "size", F.col("shared.holders").alias("holders"), F.col("shared.shingle").alias("shingles"))
-    )
     limit = FREQUENT_CENTRES
+    buckets = packed.bucket_count(items)
+    grouped = scratch.store(items.join(stars.select("doc_id", "group"), "doc_id"), "grouped")
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, size, holders, shingles in batch.itertuples(index=False):
-                shingles = np.asarray(shingles, np.int64).view(np.uint64)
-                frequent = shingles[np.asarray(holders) > limit]
-                rows.append((doc_id, size, len(shingles), *_keys_of(shingles, frequent, size - len(shingles))))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "sharable", "keys", "pair_keys", "frequent"])
-
-    return shared.mapInPandas(
-        keys, "doc_id long, size int, sharable int, keys array<long>, pair_keys array<long>, frequent int"
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in slices(batches):
+            batch = batch.sort_values("doc_id", kind="stable")
+            sets = [shingle_set(text) for text in batch["text"]]
+            sizes = np.array([len(shingles) for shingles in sets])
+            shingles, groups = np.concatenate(sets), np.repeat(batch["group"].to_numpy(np.int64), sizes)
+            if len(shingles) == 0:
+                continue
+            # A bucket gets a shingle once for each group of the slice; its first place asks for all.
+            order = np.lexsort([groups, shingles])
+            ordered, owners = shingles[order], groups[order]
+            begins = np.append(True, (ordered[1:] != ordered[:-1]) | (owners[1:] != owners[:-1]))
+            first = order[np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+            asked = np.sort(order[begins])
+            layout = np.append(batch["doc_id"].to_numpy(np.int64), sizes)
+            rest = np.append(order[~begins], first[~begins])
+            summary = np.concatenate([[len(sets), len(shingles)], layout, shingles.view(np.int64), rest])
+            name = xxhash.xxh64_intdigest(summary.tobytes()) >> 1
+            yield name, summary.tobytes(), _with_groups(shingles[asked], asked, groups[asked], buckets)
+
+    def meet(parts: list[tuple[bytes, bytes]]) -> Iterator[tuple]:
+        codes, rows, places = packed.unpack([(codes[: len(codes) // 3], steps) for codes, steps in parts])
+        groups = np.concatenate([_joined(codes[len(codes) // 3 :]) for codes, _ in parts])
+        order = np.lexsort([groups, codes])
+        ordered, groups = codes[order], groups[order]
+        begins = np.append(True, ordered[1:] != ordered[:-1])
+        other = begins | np.append(True, groups[1:] != groups[:-1])
+        heads = np.flatnonzero(begins)
+        holders = np.add.reduceat(other, heads, dtype=np.int64)[np.cumsum(begins) - 1]
+        several = holders > 1
+        order, holders = order[several], holders[several]
+        turn = np.argsort(rows[order], kind="stable")
+        order, holders = order[turn], holders[turn]
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        for start, end in zip(starts, np.append(starts[1:], len(order))):
+            yield int(rows[order[start]]), places[order[start:end]], holders[start:end]
+
+    def sum_up(summary: bytes, answers: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        values = np.frombuffer(summary, np.int64)
+        docs, total = values[:2]
+        ids, sizes, shingles, rest = np.split(values[2:], np.cumsum([docs, docs, total]))
+        holders = np.zeros(total, np.int64)
+        for places, counts in answers:
+            holders[places] = counts
+        again, first = rest.reshape(2, -1)
+        holders[again] = holders[first]
+        rows = []
+        for doc_id, size, end in zip(ids.tolist(), sizes.tolist(), np.cumsum(sizes).tolist()):
+            held, mine = holders[end - size : end], shingles[end - size : end].view(np.uint64)
+            shared = np.flatnonzero(held)
+            if size and len(shared) >= _least_shared(size):
+                # Shingles come in order, so those with as many holders stay in it.
+                shared = shared[np.argsort(held[shared], kind="stable")]
+                frequent = mine[shared[held[shared] > limit]]
+                rows.append((doc_id, size, len(shared), *_keys_of(mine[shared], frequent, size - len(shared))))
+        return pd.DataFrame(rows, columns=["doc_id", "size", "sharable", "keys", "pair_keys", "frequent"])
+
+    return packed.exchange(
+        grouped, send, meet, sum_up, buckets,
+        "doc_id long, size int, sharable int, keys array<long>, pair_keys array<long>, frequent int",
     )
 
 
-def _shingles(items: DataFrame, stars: DataFrame, whole: bool) -> DataFrame:
-    """The shingles of every item, or those of its extended prefix, beside its group.
+def _placed(indexed: DataFrame, stars: DataFrame) -> DataFrame:
+    """A row for each index key of an item, with the item's group and centre."""
+    rows = indexed.join(stars, "doc_id")
+    columns = ["doc_id", "size", "group", "centre", "radius"]
+    # Sets that meet in a pair of frequent shingles have no rare one in common.
+    return rows.select(*columns, "sharable", F.explode("keys").alias("key")).unionByName(
+        rows.select(*columns, F.col("frequent").alias("sharable"), F.explode("pair_keys").alias("key"))
+    )
 
-    ``needs`` tells how many of them any linked set has as well. ``set`` tells the
-    texts of a repeated doc_id apart.
-    """
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
-        for batch in slices(batches):
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text, numbers)
-                part, needs = (shingles, _least_shared(len(shingles))) if whole else _extended_prefix(shingles)
-                name = xxhash.xxh64_intdigest(shingles.tobytes()) >> 1
-                rows.append((doc_id, name, len(shingles), needs, part.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "set", "size", "needs", "shingles"])
+def _with_groups(
+    keys: np.ndarray, places: np.ndarray, groups: np.ndarray, buckets: int
+) -> Iterator[tuple[int, bytes, bytes]]:
+    """Packed entries whose codes are followed by the group each entry belongs to.
 
-    listing = items.mapInPandas(listed, "doc_id long, set long, size int, needs int, shingles array<long>")
-    return listing.join(stars.select("doc_id", "group"), "doc_id")
+    The first bytes of all groups come first, then the second ones and so on, since
+    the higher ones are mostly alike and then take no room in a shuffle.
+    """
+    for bucket, codes, steps in packed.pack(keys, places, buckets):
+        here = packed.unpack([(codes, steps)])[2]
+        mine = groups[np.searchsorted(places, here)]
+        yield bucket, codes + mine.view(np.uint8).reshape(-1, 8).T.tobytes(), steps
 
 
-def _held_outside(sets: DataFrame) -> DataFrame:
-    """One row for every shingle of a set that several groups hold, with their number."""
-    rows = sets.select("doc_id", "set", "size", "needs", F.explode("shingles").alias("shingle"))
-    held = sets.select("group", F.explode("shingles").alias("shingle")).distinct()
-    several = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    return rows.join(several, "shingle")
+def _joined(groups: bytes) -> np.ndarray:
+    """Groups from their bytes as ``_with_groups`` orders them."""
+    return np.frombuffer(groups, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 def _keys_of(shingles: np.ndarray, frequent: np.ndarray, alone: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
@@ -525,11 +553,10 @@ def _member_links(undecided: DataFrame, keys: DataFrame, items: DataFrame, scrat
     members = members.join(weights, "doc_id").withColumn("node", F.col("doc_id"))
 
     def linked(room: pd.DataFrame) -> pd.DataFrame:
-        numbers = WordNumbers()
         found = [pd.DataFrame({"u": [], "v": []}, dtype="int64")]
         for _, meeting in room.groupby("meeting", sort=False):
             ids = meeting["doc_id"].to_numpy(np.int64)
-            first = components_of(links_between([shingle_set(t, numbers) for t in meeting["text"]], LINK_PARTS))
+            first = components_of(links_between([shingle_set(t) for t in meeting["text"]], LINK_PARTS))
             moved = first != np.arange(len(ids))
             found.append(pd.DataFrame({"u": ids[moved], "v": ids[first[moved]]}))
         return pd.concat(found)
