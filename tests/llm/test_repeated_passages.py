@@ -8,6 +8,8 @@ import re
 
 from tidemark.config import session_conf
 from tidemark.llm.repeated_passages import (
+    _hashed,
+    _passages,
     kept_words,
     repeated_passages,
     repeated_passages_report,
@@ -95,3 +97,37 @@ def test_report_shuffles_stored_texts_no_more(spark, tmp_path):
         assert joined.count() == 1
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def shuffled_bytes(df):
+    """Bytes that the shuffles of ``df`` write when it runs."""
+    df.collect()
+    waiting, total = [df._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, tmp_path):
+    # Made-up texts of which only the first and the last share a passage.
+    rows = [(n, " ".join(f"w{n}x{i}" for i in range(400))) for n in range(300)]
+    rows.append((300, rows[0][1][:900]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    size = sum(len(text) for _, text in rows)
+    with Scratch(spark, "test") as scratch, session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passages = _passages(_hashed(docs), scratch)
+        assert shuffled_bytes(passages) < size / 10
+        passages = scratch.store(passages, "passages")
+        assert [r.doc_id for r in passages.collect()] == [300]
+        cut = without_passages(docs, passages)
+        assert shuffled_bytes(cut) < size / 10
+        assert {r.doc_id: r.text for r in cut.collect()}.keys() == dict(rows).keys()

@@ -6,6 +6,10 @@ document. Any 50 words in a row hold one whole block, so no repeat is missed.
 Hits are then extended: the 50-word windows around a hit are looked up with all
 their words, and windows whose words also start in a document with a smaller id
 join into maximal repeated passages.
+
+Only a part of the documents has hits, and fewer still lose words. A small table of
+flags tells most of the others apart where they are read, so their texts are not
+shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ WINDOW_WORDS = 50
 BLOCK_WORDS = WINDOW_WORDS // 2
 # Text bytes in one part of the texts stored by document.
 PART_BYTES = 32 << 20
+# Flags by text hash are kept in at most 2^18 rows of 64 each, a few megabytes.
+FLAG_ROW_BITS = 18
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 KEY = ["doc_id", "text_hash"]
 
@@ -55,11 +61,28 @@ def _passages(texts: DataFrame, scratch: Scratch) -> DataFrame:
     texts = texts.where("doc_id is not null and text is not null")
     buckets = packed.bucket_count(texts)
     hits = scratch.store(_block_hits(texts, buckets).dropDuplicates(KEY), "hits")
-    return _repeated_windows(texts.join(hits, KEY), buckets).dropDuplicates(KEY)
+    likely, _ = _told_apart(texts, hits)
+    return _repeated_windows(likely.join(hits, KEY), buckets).dropDuplicates(KEY)
+
+
+def _told_apart(texts: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` in two parts: rows that may be among ``found``, and rows that are not.
+
+    Every text hash in ``found`` sets one of 2^24 flags. Other hashes that share a flag
+    with one come into the first part too, so that part still has to be joined.
+    """
+    row = F.shiftrightunsigned("text_hash", 64 - FLAG_ROW_BITS).alias("flag_row")
+    flags = found.groupBy(row).agg(F.expr("bit_or(shiftleft(1L, cast(text_hash & 63 as int)))").alias("flags"))
+    flagged = texts.withColumn("flag_row", row).join(F.broadcast(flags), "flag_row", "left")
+    likely = F.expr("doc_id is not null and coalesce(getbit(flags, cast(text_hash & 63 as int)), 0) = 1")
+    return flagged.where(likely).select(*texts.columns), flagged.where(~likely).select(*texts.columns)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the passages cut out of ``text``; other texts stay as they are."""
+    """``docs`` with the passages cut out of ``text``; other texts stay as they are.
+
+    ``docs`` is read twice.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,8 +92,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             ]
             yield batch.drop(columns=["passages", "text_hash"]).assign(text=texts)
 
-    joined = docs.withColumn("text_hash", F.xxhash64("text")).join(passages, KEY, "left")
-    return joined.select(*docs.columns, "text_hash", "passages").mapInPandas(cut, docs.schema)
+    likely, others = _told_apart(docs.withColumn("text_hash", F.xxhash64("text")), passages)
+    joined = likely.join(passages, KEY, "left").select(*docs.columns, "text_hash", "passages")
+    return others.select(*docs.columns).union(joined.mapInPandas(cut, docs.schema))
 
 
 def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
